@@ -121,3 +121,46 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float]) -> DataF
     row = picked.groupBy().pivot("q", list(probs)).agg(F.first("v"))
     # A global aggregate always yields one row, so empty input gives NULL quantiles.
     return row.select(*[F.col(f"`{k}`").cast("double").alias(k) for k in probs])
+
+
+def add_prefix(tagged: DataFrame, key: str, value: str, out: str, fn: str = "sum", include_self: bool = False) -> DataFrame:
+    """Prefix sum or max of `value` over rows before (or up to) each row with an equal key."""
+    agg = F.sum if fn == "sum" else F.max
+    end = 0 if include_self else -1
+    local_w = Window.partitionBy(PID, key).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, end)
+    with_local = tagged.withColumn("_plocal", agg(value).over(local_w))
+    totals = tagged.groupBy(PID, key).agg(agg(value).alias("_ptot"))
+    off_w = Window.partitionBy(key).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col(PID).alias("_opid"), F.col(key).alias("_okey"), agg("_ptot").over(off_w).alias("_poff"))
+    joined = with_local.join(offsets, (with_local[PID] == offsets["_opid"]) & with_local[key].eqNullSafe(offsets["_okey"]), "left")
+    if fn == "sum":
+        value_expr = F.coalesce("_poff", F.lit(0)) + F.coalesce("_plocal", F.lit(0))
+    else:
+        value_expr = F.greatest("_poff", "_plocal")
+    return joined.withColumn(out, value_expr).drop("_opid", "_okey", "_poff", "_plocal")
+
+
+def grouped_exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, float]) -> DataFrame:
+    """Per group, linearly interpolated quantiles of the non-null values of `value`.
+
+    Rows are range-sorted on (group, value), ranked within their group with
+    cross-partition offsets (a hot group spans many tasks), and only the ranks
+    needed for each group are picked out by a join.
+    """
+    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
+    tagged = tag_in_order(vals, ["_g", "_v", "_tie"])
+    ranked = add_keyed_counts(tagged, "_g", "_rank")
+    counts = ranked.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = []
+    for name, p in probs.items():
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        wanted.append(F.struct(F.lit(name).alias("q"), F.floor(h).cast("long").alias("lo"), F.ceil(h).cast("long").alias("hi"), (h - F.floor(h)).alias("frac")))
+    needed = counts.select("_g", F.explode(F.array(*wanted)).alias("w")).select("_g", "w.*")
+    lo = ranked.select("_g", F.col("_rank").alias("lo"), F.col("_v").alias("vlo"))
+    hi = ranked.select("_g", F.col("_rank").alias("hi"), F.col("_v").alias("vhi"))
+    picked = needed.join(lo, ["_g", "lo"]).join(hi, ["_g", "hi"]).select(
+        "_g", "q", (F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))).alias("v")
+    )
+    out = picked.groupBy("_g").pivot("q", list(probs)).agg(F.first("v"))
+    return out.select(F.col("_g").alias(group), *[F.col(f"`{k}`").cast("double").alias(k) for k in probs])
