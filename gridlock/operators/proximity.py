@@ -1,11 +1,12 @@
-"""Radius counts through a grid equi-join instead of a nested loop.
+"""Radius counts through grid cells instead of a nested loop.
 
 Points are bucketed into square cells whose side is the largest radius, so
-every neighbour within that radius lies in the same or an adjacent cell. The
-join key is the cell; the exact distance and order tests run on the joined
-candidates, and counts are aggregated straight off the join (partial
-aggregation before the shuffle), so pairs are never materialised. A very dense
-cell becomes a skewed join partition, which adaptive execution splits.
+every neighbour within that radius lies in the same or an adjacent cell.
+Self counts (earlier incidents near each incident) run as bounded blocks of
+(cell, chunk) x (neighbour cell, chunk) counted by a vectorised kernel;
+counts against another table (requests against history) use an equi-join on
+the cell with the exact tests on the joined candidates, aggregated straight
+off the join.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlock.functions.geo import KM_PER_DEGREE, planar_distance
+from gridlock.session import cut_lineage
 
 # Half of the 8-neighbourhood: with the cell itself this visits each unordered cell pair once.
 FORWARD_OFFSETS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
@@ -40,31 +42,91 @@ def _explode_offsets(df: DataFrame, offsets) -> DataFrame:
     )
 
 
-def earlier_neighbour_counts(points: DataFrame, radii_km: dict[str, float]) -> DataFrame:
+def _count_kernel(radii_deg: list[float], strict_time: bool):
+    """Counts, per query row, candidates earlier in order and within each radius (NumPy, chunked)."""
+    import numpy as np
+    import pandas as pd
+
+    names = [f"n{i}" for i in range(len(radii_deg))]
+
+    def kernel(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty:
+            return pd.DataFrame({"id": pd.Series([], dtype="int64"), **{n: pd.Series([], dtype="int64") for n in names}})
+        out = np.zeros((len(q), len(radii_deg)), dtype=np.int64)
+        if not c.empty:
+            c_lat, c_lon = c["lat"].to_numpy(), c["lon"].to_numpy()
+            c_t, c_id = c["t"].to_numpy(), c["id"].to_numpy()
+            q_lat, q_lon, q_t, q_id = q["lat"].to_numpy(), q["lon"].to_numpy(), q["t"].to_numpy(), q["id"].to_numpy()
+            step = max(1, 4_000_000 // max(len(c), 1))
+            for s in range(0, len(q), step):
+                e = s + step
+                dlat = q_lat[s:e, None] - c_lat[None, :]
+                dlon = q_lon[s:e, None] - c_lon[None, :]
+                d = np.sqrt(dlat * dlat + dlon * dlon)
+                earlier = c_t[None, :] < q_t[s:e, None]
+                if not strict_time:
+                    earlier |= (c_t[None, :] == q_t[s:e, None]) & (c_id[None, :] < q_id[s:e, None])
+                for k, r in enumerate(radii_deg):
+                    out[s:e, k] = np.count_nonzero(earlier & (d <= r), axis=1)
+        res = pd.DataFrame(out, columns=names)
+        res.insert(0, "id", q["id"].to_numpy())
+        return res
+
+    return kernel
+
+
+def earlier_neighbour_counts(points: DataFrame, radii_km: dict[str, float], chunk: int = 2048) -> DataFrame:
     """For each point, the number of points earlier in (t, id) order within each radius.
 
-    `points` has columns id, t (any orderable), lat, lon, all non-null. Distance
-    is planar in degrees; within r km means distance <= r / 111. Returns
-    (id, <name>...) only for points with at least one neighbour at the largest
-    radius; callers left-join and fill 0.
+    `points` has columns id, t (long), lat, lon, all non-null. Distance is
+    planar in degrees; within r km means distance <= r / 111. Work is split
+    into blocks of (query cell, query chunk, neighbour cell, candidate chunk)
+    with at most `chunk` points per side, so even a cell holding a large share
+    of all points is spread over many tasks and no task holds more than two
+    chunks. Each block is counted by a small NumPy kernel (no pairs are
+    materialised); partial counts are summed per point. Returns (id, <name>...)
+    for every point.
     """
-    max_deg = max(radii_km.values()) / KM_PER_DEGREE
+    radii = list(radii_km.items())
+    max_deg = max(r for _, r in radii) / KM_PER_DEGREE
     base = _cells(points.select("id", "t", "lat", "lon"), max_deg)
-    a = _explode_offsets(base, FORWARD_OFFSETS).select(
-        F.col("id").alias("a_id"), F.col("t").alias("a_t"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), "_cx", "_cy", "_same"
+    cells = base.groupBy("_cx", "_cy").agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.ceil(F.col("_n") / F.lit(chunk)).cast("int"))
+    pts = cut_lineage(
+        base.join(cells.select("_cx", "_cy", "_k"), ["_cx", "_cy"]).withColumn("_salt", F.pmod(F.xxhash64(F.col("id")), F.col("_k")).cast("int"))
     )
-    b = base.select(F.col("id").alias("b_id"), F.col("t").alias("b_t"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_cx", "_cy")
-    a_first = (F.col("a_t") < F.col("b_t")) | ((F.col("a_t") == F.col("b_t")) & (F.col("a_id") < F.col("b_id")))
-    d = planar_distance(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
-    pairs = (
-        a.join(b, ["_cx", "_cy"])
-        .where(~F.col("_same") | a_first)
-        .withColumn("_d", d)
-        .where(F.col("_d") <= F.lit(max_deg))
-        .withColumn("_later", F.when(a_first, F.col("b_id")).otherwise(F.col("a_id")))
+    cells = pts.select("_cx", "_cy", "_k").distinct()
+    arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ALL_OFFSETS])
+    other = cells.select(F.col("_cx").alias("_ox"), F.col("_cy").alias("_oy"), F.col("_k").alias("_ok"))
+    # Query side: each point goes to every candidate chunk of every occupied neighbour cell.
+    q = (
+        pts.withColumn("_o", F.explode(arr))
+        .withColumns({"_ox": F.col("_cx") + F.col("_o.dx"), "_oy": F.col("_cy") + F.col("_o.dy")})
+        .join(other, ["_ox", "_oy"])
+        .withColumn("_csalt", F.explode(F.sequence(F.lit(0), F.col("_ok") - 1)))
+        .select(
+            F.col("_cx").alias("qx"), F.col("_cy").alias("qy"), F.col("_salt").alias("qs"),
+            F.col("_ox").alias("cx"), F.col("_oy").alias("cy"), F.col("_csalt").alias("cs"),
+            *[F.col(v).alias(v) for v in ("id", "t", "lat", "lon")],
+        )
     )
-    aggs = [F.count_if(F.col("_d") <= F.lit(r / KM_PER_DEGREE)).alias(name) for name, r in radii_km.items()]
-    return pairs.groupBy(F.col("_later").alias("id")).agg(*aggs)
+    # Candidate side: each point goes to every query chunk of every occupied neighbour cell.
+    c = (
+        pts.withColumn("_o", F.explode(arr))
+        .withColumns({"_ox": F.col("_cx") - F.col("_o.dx"), "_oy": F.col("_cy") - F.col("_o.dy")})
+        .join(other, ["_ox", "_oy"])
+        .withColumn("_qsalt", F.explode(F.sequence(F.lit(0), F.col("_ok") - 1)))
+        .select(
+            F.col("_ox").alias("qx"), F.col("_oy").alias("qy"), F.col("_qsalt").alias("qs"),
+            F.col("_cx").alias("cx"), F.col("_cy").alias("cy"), F.col("_salt").alias("cs"),
+            *[F.col(v).alias(v) for v in ("id", "t", "lat", "lon")],
+        )
+    )
+    key = ["qx", "qy", "qs", "cx", "cy", "cs"]
+    names = [f"n{i}" for i in range(len(radii))]
+    schema = "id long, " + ", ".join(f"{n} long" for n in names)
+    kernel = _count_kernel([r / KM_PER_DEGREE for _, r in radii], strict_time=False)
+    partial = q.groupBy(*key).cogroup(c.groupBy(*key)).applyInPandas(kernel, schema)
+    return partial.groupBy("id").agg(*[F.sum(n).cast("long").alias(name) for n, (name, _) in zip(names, radii)])
 
 
 def neighbour_counts_before(probes: DataFrame, history: DataFrame, radii_km: dict[str, float]) -> DataFrame:
