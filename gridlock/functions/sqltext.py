@@ -53,3 +53,25 @@ CAUSE = "CASE WHEN event_cause IN ('Debris', 'debris', 'test_demo', 'Fog / Low V
 CORRIDOR = f"CASE WHEN {missing('corridor')} THEN 'Non-corridor' ELSE corridor END"
 ZONE = f"CASE WHEN {missing('zone')} THEN 'Zone_Unknown' ELSE zone END"
 CLOSURE = "coalesce(requires_road_closure IN ('TRUE', 'True', 'true', '1'), false)"
+
+VEHICLE = f"CASE WHEN {missing('veh_type')} OR veh_type = 'NULL' THEN 'Unknown_VehType' ELSE veh_type END"
+JUNCTION = f"CASE WHEN {missing('junction')} THEN 'Junction_Unknown' ELSE junction END"
+FINISHED_MINUTES = (
+    "CASE WHEN status IN ('closed', 'resolved') AND coalesce(closed_ts, resolved_ts) IS NOT NULL "
+    "AND epoch_us(coalesce(closed_ts, resolved_ts)) - epoch_us(start_ts) > 0 "
+    "THEN (epoch_us(coalesce(closed_ts, resolved_ts)) - epoch_us(start_ts)) / 60000000.0 END"
+)
+# Targets per incident, with the clearance cap at the 95th percentile.
+TARGETS_CTE = (
+    INC_CTE
+    + ", m AS (SELECT *, "
+    + FINISHED_MINUTES
+    + " AS clearance_minutes FROM inc)"
+    + ", srt AS (SELECT clearance_minutes AS v, row_number() OVER (ORDER BY clearance_minutes) - 1 AS r, count(*) OVER () AS n"
+    " FROM m WHERE clearance_minutes IS NOT NULL)"
+    ", h AS (SELECT *, (CAST(n AS DOUBLE) - 1.0) * CAST(0.95 AS DOUBLE) AS hh FROM srt)"
+    ", ab AS (SELECT max(v) FILTER (WHERE r = floor(hh)) AS a, max(v) FILTER (WHERE r = ceil(hh)) AS b,"
+    " any_value(hh) - floor(any_value(hh)) AS t FROM h)"
+    ", cap AS (SELECT CASE WHEN t >= 0.5 THEN b - (b - a) * (1 - t) ELSE a + (b - a) * t END AS c FROM ab)"
+    + ", tg AS (SELECT m.*, CASE WHEN clearance_minutes > cap.c THEN cap.c ELSE clearance_minutes END AS clearance_capped FROM m, cap)"
+)

@@ -95,6 +95,12 @@ def add_keyed_counts(tagged: DataFrame, key: str, out: str, weight: str | None =
     )
 
 
+def lerp(a: str, b: str, t: str) -> Column:
+    """Linear interpolation between a and b, computed from the nearer end (as NumPy does)."""
+    a, b, t = F.col(a), F.col(b), F.col(t)
+    return F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float]) -> DataFrame:
     """One row with the linearly interpolated quantiles of the non-null values of `value`.
 
@@ -117,7 +123,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float]) -> DataF
     lo = ranked.select(F.col("_rank").alias("lo"), F.col("_v").alias("vlo"))
     hi = ranked.select(F.col("_rank").alias("hi"), F.col("_v").alias("vhi"))
     # `needed` has one row per requested quantile, so it is broadcast.
-    picked = lo.join(F.broadcast(needed), "lo").join(hi, "hi").select("q", (F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))).alias("v"))
+    picked = lo.join(F.broadcast(needed), "lo").join(hi, "hi").select("q", lerp("vlo", "vhi", "frac").alias("v"))
     row = picked.groupBy().pivot("q", list(probs)).agg(F.first("v"))
     # A global aggregate always yields one row, so empty input gives NULL quantiles.
     return row.select(*[F.col(f"`{k}`").cast("double").alias(k) for k in probs])
@@ -159,8 +165,6 @@ def grouped_exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[s
     needed = counts.select("_g", F.explode(F.array(*wanted)).alias("w")).select("_g", "w.*")
     lo = ranked.select("_g", F.col("_rank").alias("lo"), F.col("_v").alias("vlo"))
     hi = ranked.select("_g", F.col("_rank").alias("hi"), F.col("_v").alias("vhi"))
-    picked = needed.join(lo, ["_g", "lo"]).join(hi, ["_g", "hi"]).select(
-        "_g", "q", (F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))).alias("v")
-    )
+    picked = needed.join(lo, ["_g", "lo"]).join(hi, ["_g", "hi"]).select("_g", "q", lerp("vlo", "vhi", "frac").alias("v"))
     out = picked.groupBy("_g").pivot("q", list(probs)).agg(F.first("v"))
     return out.select(F.col("_g").alias(group), *[F.col(f"`{k}`").cast("double").alias(k) for k in probs])

@@ -117,3 +117,32 @@ def ingest_incidents(spark: SparkSession, source: str, top_junctions: int = 15,
 
 def raw_incidents(spark: SparkSession, source: str) -> DataFrame:
     return read_raw_incidents(spark, source)
+
+
+def _ingest_sql(top_junctions: int = 15, bucket_junctions: bool = True) -> str:
+    from gridlock.functions import sqltext as sq
+
+    junction = (
+        f"CASE WHEN {sq.missing('junction')} THEN 'Junction_Unknown' WHEN junction IN (SELECT junction FROM top) THEN junction ELSE 'Other_Junction' END"
+        if bucket_junctions
+        else sq.JUNCTION
+    )
+    return (
+        "WITH "
+        + sq.INC_CTE
+        + f", top AS (SELECT junction FROM inc WHERE NOT {sq.missing('junction')} GROUP BY junction ORDER BY count(*) DESC, junction LIMIT {top_junctions})"
+        " SELECT id, event_type, latitude, longitude, address, "
+        + sq.CAUSE
+        + " AS event_cause, "
+        + sq.CLOSURE
+        + " AS road_closure, start_ts, closed_ts, resolved_ts, status, description, "
+        + sq.VEHICLE
+        + " AS veh_type, "
+        + sq.CORRIDOR
+        + " AS corridor, priority, police_station, "
+        + sq.ZONE
+        + f" AS zone, {junction} AS junction, NOT {sq.missing('zone')} AS zone_known, NOT {sq.missing('junction')} AS junction_known FROM inc"
+    )
+
+
+INGEST_INCIDENTS_SQL = _ingest_sql()

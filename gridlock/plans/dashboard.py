@@ -238,3 +238,83 @@ def list_events(spark: SparkSession, source: str) -> DataFrame:
         _text_or_na(F.col("clearance_capped")).alias("clearance_time_minutes"),
         cat.clean_vehicle("veh_type").alias("veh_type"),
     )
+
+
+def _sql(body: str) -> str:
+    from gridlock.functions import sqltext as sq
+
+    return (
+        "WITH "
+        + sq.TARGETS_CTE
+        + ", d AS (SELECT *, "
+        + sq.CAUSE
+        + " AS cause, "
+        + sq.CORRIDOR
+        + " AS corr, "
+        + sq.ZONE
+        + " AS zn, "
+        + sq.VEHICLE
+        + " AS veh, "
+        + sq.CLOSURE
+        + " AS closure, NOT "
+        + sq.missing("police_station")
+        + " AS has_station FROM tg) "
+        + body
+    )
+
+
+EVENT_SUMMARY_SQL = _sql("SELECT count(*) AS total_events, min(start_ts) AS first_start, max(start_ts) AS last_start FROM d")
+
+VALUE_DISTRIBUTIONS_SQL = _sql(
+    ", u AS (SELECT 'event_type' AS dimension, event_type AS value FROM d UNION ALL SELECT 'priority', priority FROM d"
+    " UNION ALL SELECT 'status', status FROM d UNION ALL SELECT 'event_cause', cause FROM d UNION ALL SELECT 'corridor', corridor FROM d)"
+    " SELECT dimension, value, count(*) AS count FROM u WHERE value IS NOT NULL AND NOT regexp_matches(value, '^\\s*$') GROUP BY ALL"
+)
+
+_WORKLOAD = (
+    "SELECT police_station, count(*) AS total_events, count(*) FILTER (WHERE priority = 'High') AS high_priority,"
+    " count(*) FILTER (WHERE priority = 'Low') AS low_priority, count(*) FILTER (WHERE closure) AS road_closures FROM d WHERE has_station GROUP BY police_station"
+)
+
+STATION_WORKLOAD_SQL = _sql(_WORKLOAD)
+
+TOP_STATIONS_SQL = _sql(
+    f", w AS ({_WORKLOAD}) SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY total_events DESC, police_station) AS INTEGER) AS rank, * FROM w) WHERE rank <= 20"
+)
+
+MONTHLY_TREND_SQL = _sql("SELECT strftime(start_ts, '%Y-%m') AS year_month, count(*) AS count FROM d GROUP BY 1")
+HOURLY_TREND_SQL = _sql("SELECT hour(start_ts) AS hour_of_day, count(*) AS count FROM d GROUP BY 1")
+WEEKDAY_TREND_SQL = _sql("SELECT isodow(start_ts) - 1 AS day_of_week, count(*) AS count FROM d GROUP BY 1")
+
+FILTER_OPTIONS_SQL = _sql(
+    ", u AS (SELECT DISTINCT 'event_cause' AS dimension, cause AS value FROM d UNION SELECT 'corridor', corr FROM d"
+    " UNION SELECT 'zone', zn FROM d UNION SELECT 'police_station', police_station FROM d WHERE has_station UNION SELECT 'veh_type', veh FROM d)"
+    " SELECT dimension, value, row_number() OVER (PARTITION BY dimension ORDER BY CAST(value AS BLOB)) AS position FROM u WHERE value IS NOT NULL"
+)
+
+HEADLINE_COUNTS_SQL = _sql(
+    "SELECT count(*) AS total, count(*) FILTER (WHERE priority = 'High') AS high, count(*) FILTER (WHERE priority = 'Low') AS low,"
+    " count(*) FILTER (WHERE closure AND has_station) AS closures FROM d"
+)
+
+CAUSE_RANKING_SQL = _sql(
+    ", c AS (SELECT cause AS event_cause, count(*) AS count FROM d WHERE cause IS NOT NULL AND NOT regexp_matches(cause, '^\\s*$') GROUP BY 1)"
+    " SELECT event_cause, count, count / sum(count) OVER () AS share, row_number() OVER (ORDER BY count DESC, event_cause) AS rank FROM c"
+)
+
+MAP_DENSITY_BINS_SQL = _sql(
+    ", z AS (SELECT latitude, longitude, zoom, 180.0 / pow(2, zoom) AS side FROM d, range(8, 15) t(zoom)"
+    " WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0)"
+    " SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(longitude / side) AS BIGINT) AS cell_x, CAST(floor(latitude / side) AS BIGINT) AS cell_y, count(*) AS markers,"
+    " CASE WHEN count(*) > 100 THEN 'large' WHEN count(*) > 30 THEN 'medium' ELSE 'small' END AS size_class FROM z GROUP BY ALL"
+)
+
+LIST_EVENTS_SQL = _sql(
+    "SELECT id, coalesce(CAST(latitude AS VARCHAR), 'N/A') AS latitude, coalesce(CAST(longitude AS VARCHAR), 'N/A') AS longitude,"
+    " coalesce(event_type, 'N/A') AS event_type, coalesce(cause, 'N/A') AS event_cause, corr AS corridor,"
+    " coalesce(police_station, 'N/A') AS police_station, zn AS zone,"
+    " coalesce(CASE WHEN priority IS NULL OR regexp_matches(priority, '^\\s*$') THEN NULL ELSE priority END, 'N/A') AS priority_target,"
+    " coalesce(status, 'N/A') AS status, CAST(closure AS INTEGER) AS closure_target, hour(start_ts) AS hour_of_day,"
+    " isodow(start_ts) - 1 AS day_of_week, month(start_ts) AS month, strftime(start_ts, '%Y-%m-%d %H:%M:%S') AS start_datetime,"
+    " coalesce(CAST(clearance_capped AS VARCHAR), 'N/A') AS clearance_time_minutes, veh AS veh_type FROM d"
+)

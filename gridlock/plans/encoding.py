@@ -77,3 +77,38 @@ def kfold_assignment(spark: SparkSession, source: str, target: str = "priority",
     """Five shuffled, stratified folds over the training part of the holdout split."""
     s = stratified_split(labelled(_incidents(spark, source), target), "label", seed=seed, folds=folds)
     return s.where(F.col("split") == "train").select("id", "label", "fold")
+
+
+def _sql(body: str) -> str:
+    from gridlock.functions import sqltext as sq
+
+    return "WITH " + sq.INC_CTE + ", e AS (SELECT *, " + sq.CLOSURE + " AS closure FROM inc) " + body
+
+
+LABEL_ENCODING_SQL = _sql(
+    "SELECT priority AS label, CAST(row_number() OVER (ORDER BY CAST(priority AS BLOB)) - 1 AS INTEGER) AS class_index, count(*) AS incidents"
+    " FROM e WHERE priority IS NOT NULL AND NOT regexp_matches(priority, '^\\s*$') GROUP BY priority"
+)
+
+CLASS_WEIGHTS_SQL = _sql(
+    ", c AS (SELECT 'priority' AS target, count(*) FILTER (WHERE priority = 'High') AS n, count(*) FILTER (WHERE priority = 'Low') AS p FROM e"
+    " UNION ALL SELECT 'closure', count(*) FILTER (WHERE NOT closure), count(*) FILTER (WHERE closure) FROM e)"
+    " SELECT target, greatest(n, 1) AS negatives, greatest(p, 1) AS positives, greatest(n, 1) / greatest(p, 1) AS positive_weight FROM c"
+)
+
+
+def _target_encoding_sql() -> str:
+    from gridlock.functions import sqltext as sq
+
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CASE WHEN {sq.missing(c)} THEN '__MISSING__' ELSE {c} END AS value, CAST(closure AS INTEGER) AS y FROM e"
+        for c in ENCODED_COLUMNS
+    )
+    return _sql(
+        f", u AS ({parts}), prior AS (SELECT avg(CAST(closure AS INTEGER)) AS p FROM e)"
+        " SELECT column_name, value, count(*) AS n,"
+        " any_value(prior.p) + (avg(y) - any_value(prior.p)) / (1 + exp(-(count(*) - 20) / 12.0)) AS encoded FROM u, prior GROUP BY column_name, value"
+    )
+
+
+TARGET_ENCODING_SQL = _target_encoding_sql()

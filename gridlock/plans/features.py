@@ -132,3 +132,56 @@ def feature_coverage(spark: SparkSession, source: str, cell_size: float = CELL_S
     aggs += [F.sum(f"desc_has_{w}").alias(f"keyword_{w}") for w in KEYWORDS]
     aggs.append(F.count_distinct("_cell").alias("distinct_cells"))
     return df.agg(*aggs).select(*[F.col(c).cast("bigint") for c in [a for a in ["total_rows", "zone_known", "junction_known", "holiday_rows"] + [f"keyword_{w}" for w in KEYWORDS] + ["distinct_cells"]]])
+
+
+def _sql(body: str) -> str:
+    from gridlock.functions import sqltext as sq
+
+    return (
+        "WITH "
+        + sq.INC_CTE
+        + ", f AS (SELECT *, hour(start_ts) AS h, isodow(start_ts) - 1 AS dw, month(start_ts) AS mo,"
+        " CASE WHEN hour(start_ts) <= 5 THEN 'night' WHEN hour(start_ts) <= 9 THEN 'morning_rush' WHEN hour(start_ts) <= 15 THEN 'midday'"
+        " WHEN hour(start_ts) <= 19 THEN 'evening_rush' ELSE 'late_night' END AS hb,"
+        " CAST(start_ts AS DATE) IN (SELECT holiday_date FROM holidays) AS hol,"
+        " CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'unknown' ELSE CAST(floor(latitude / 0.02) AS BIGINT) || '_' || CAST(floor(longitude / 0.02) AS BIGINT) END AS cell,"
+        " lower(coalesce(description, '')) AS dl, "
+        + sq.CAUSE
+        + " AS cause, "
+        + sq.CORRIDOR
+        + " AS corr FROM inc) "
+        + body
+    )
+
+
+TIME_FEATURES_SQL = _sql(
+    "SELECT id, h AS hour_of_day, dw AS day_of_week, mo AS month, CASE WHEN dw >= 5 THEN 1 ELSE 0 END AS is_weekend,"
+    " CASE WHEN hol THEN 1 ELSE 0 END AS is_public_holiday, sin(h * 2 * pi() / 24) AS hour_sin, cos(h * 2 * pi() / 24) AS hour_cos,"
+    " sin(dw * 2 * pi() / 7) AS dow_sin, cos(dw * 2 * pi() / 7) AS dow_cos, sin(mo * 2 * pi() / 12) AS month_sin, cos(mo * 2 * pi() / 12) AS month_cos,"
+    " hb AS hour_bin FROM f"
+)
+
+SPATIAL_CELLS_SQL = _sql("SELECT id, cell AS h3_cell FROM f")
+
+TEXT_AND_CROSS_FEATURES_SQL = _sql(
+    "SELECT id, cause || '_' || corr AS cause_x_corridor, cause || '_' || hb AS cause_x_hour_bin,"
+    " CAST(CASE WHEN dw >= 5 THEN 1 ELSE 0 END AS VARCHAR) || '_' || hb AS weekend_x_hour_bin, event_type || '_' || cause AS type_x_cause,"
+    " CAST(contains(dl, 'accident') AS INTEGER) AS desc_has_accident, CAST(contains(dl, 'tree') AS INTEGER) AS desc_has_tree,"
+    " CAST(contains(dl, 'fire') AS INTEGER) AS desc_has_fire, CAST(contains(dl, 'vip') AS INTEGER) AS desc_has_vip,"
+    " CAST(contains(dl, 'protest') AS INTEGER) AS desc_has_protest FROM f"
+)
+
+
+def _coverage_sql() -> str:
+    from gridlock.functions import sqltext as sq
+
+    return _sql(
+        f"SELECT count(*) AS total_rows, count(*) FILTER (WHERE NOT {sq.missing('zone')}) AS zone_known,"
+        f" count(*) FILTER (WHERE NOT {sq.missing('junction')}) AS junction_known, count(*) FILTER (WHERE hol) AS holiday_rows,"
+        " count(*) FILTER (WHERE contains(dl, 'accident')) AS keyword_accident, count(*) FILTER (WHERE contains(dl, 'tree')) AS keyword_tree,"
+        " count(*) FILTER (WHERE contains(dl, 'fire')) AS keyword_fire, count(*) FILTER (WHERE contains(dl, 'vip')) AS keyword_vip,"
+        " count(*) FILTER (WHERE contains(dl, 'protest')) AS keyword_protest, count(DISTINCT cell) AS distinct_cells FROM f"
+    )
+
+
+FEATURE_COVERAGE_SQL = _coverage_sql()

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from gridlock.functions.nulls import NA_TOKENS, BLANK_PATTERN
 from gridlock.session import prepare
-from gridlock.sources.tables import RAW_COLUMN_NAMES, read_incidents, read_raw_incidents, read_table
+from gridlock.sources.tables import RAW_COLUMN_NAMES, TEXT_COLUMNS, read_incidents, read_raw_incidents, read_table
 
 # Published value counts of the export the checks compare against: (column, value, expected rows).
 EXPECTED_DISTRIBUTIONS = (
@@ -116,3 +116,36 @@ def duplicate_incident_report(spark: SparkSession, source: str) -> DataFrame:
 
 def distinct_incident_rows(spark: SparkSession, source: str) -> DataFrame:
     return read_incidents(spark, source)
+
+
+def _column_profile_sql() -> str:
+    from gridlock.functions import sqltext as sq
+
+    parts = []
+    for c in RAW_COLUMN_NAMES:
+        v = f"CASE WHEN {sq.missing(c)} THEN NULL ELSE {c} END" if c in TEXT_COLUMNS else f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS VARCHAR) END"
+        parts.append(f"SELECT '{c}' AS column_name, {v} AS value FROM d")
+    return (
+        "WITH d AS (SELECT DISTINCT ON (id) * FROM incidents ORDER BY id), u AS ("
+        + " UNION ALL ".join(parts)
+        + ") SELECT column_name, count(*) AS total_rows, count(*) FILTER (WHERE value IS NULL) AS missing_rows,"
+        " count(*) FILTER (WHERE value IS NULL) / count(*) AS missing_share, count(DISTINCT value) AS distinct_values FROM u GROUP BY column_name"
+    )
+
+
+COLUMN_QUALITY_PROFILE_SQL = _column_profile_sql()
+
+VALIDATE_DISTRIBUTIONS_SQL = """
+WITH e(column_name, value, expected) AS (VALUES ('event_type', 'unplanned', 7706), ('event_type', 'planned', 467),
+  ('status', 'closed', 7095), ('status', 'active', 1007), ('status', 'resolved', 71))
+SELECT e.column_name, e.value, e.expected,
+  CASE e.column_name WHEN 'event_type' THEN (SELECT count(*) FROM incidents WHERE lower(event_type) = e.value)
+                     ELSE (SELECT count(*) FROM incidents WHERE lower(status) = e.value) END AS actual
+FROM e
+"""
+
+DUPLICATE_INCIDENT_REPORT_SQL = (
+    "SELECT id, count(*) AS copies, count(DISTINCT ("
+    + ", ".join(c for c in RAW_COLUMN_NAMES if c != "id")
+    + ")) = 1 AS identical FROM incidents GROUP BY id HAVING count(*) > 1"
+)

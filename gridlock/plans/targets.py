@@ -165,3 +165,47 @@ def late_recorded_incidents(spark: SparkSession, source: str) -> DataFrame:
         )
         .select("start_month", F.col("incidents").cast("bigint"), F.col("late_1d").cast("bigint"), F.col("late_7d").cast("bigint"), "max_lag_hours")
     )
+
+
+def _sql(body: str) -> str:
+    from gridlock.functions import sqltext as sq
+
+    return "WITH " + sq.TARGETS_CTE + " " + body
+
+
+CLEARANCE_TARGETS_SQL = _sql(
+    "SELECT id, CASE WHEN priority IS NULL OR regexp_matches(priority, '^\\s*$') THEN NULL ELSE priority END AS priority_target,"
+    " CAST(coalesce(requires_road_closure IN ('TRUE', 'True', 'true', '1'), false) AS INTEGER) AS closure_target,"
+    " clearance_minutes, clearance_capped, ln(1 + clearance_capped) AS clearance_log FROM tg"
+)
+
+DESCRIBE_CLEARANCE_SQL = _sql(
+    ", v AS (SELECT clearance_capped AS minutes, ln(1 + clearance_capped) AS log_minutes FROM tg WHERE clearance_capped IS NOT NULL)"
+    " SELECT 'minutes' AS measure, count(*) AS n, avg(minutes) AS mean, CASE WHEN count(*) >= 2 THEN stddev_samp(minutes) END AS stddev,"
+    " min(minutes) AS min, quantile_cont(minutes, 0.25) AS p25, quantile_cont(minutes, 0.5) AS p50, quantile_cont(minutes, 0.75) AS p75, max(minutes) AS max FROM v"
+    " UNION ALL SELECT 'log_minutes', count(*), avg(log_minutes), CASE WHEN count(*) >= 2 THEN stddev_samp(log_minutes) END,"
+    " min(log_minutes), quantile_cont(log_minutes, 0.25), quantile_cont(log_minutes, 0.5), quantile_cont(log_minutes, 0.75), max(log_minutes) FROM v"
+)
+
+FEATURE_BUILD_STATS_SQL = _sql(
+    "SELECT count(*) AS total_rows, count(*) FILTER (WHERE status = 'active') AS active_rows,"
+    " count(*) FILTER (WHERE NOT (priority IS NULL OR regexp_matches(priority, '^\\s*$'))) AS priority_labelled,"
+    " count(clearance_minutes) AS clearance_labelled, 44 AS feature_count, quantile_cont(clearance_capped, 0.95) AS clearance_p95 FROM tg"
+)
+
+
+def _late_sql() -> str:
+    from gridlock.functions import sqltext as sq
+
+    return (
+        "WITH "
+        + sq.INC_CTE
+        + ", l AS (SELECT start_ts, (epoch_us("
+        + sq.utc("created_date")
+        + ") - epoch_us(start_ts)) / 3600000000.0 AS lag_h FROM inc)"
+        " SELECT strftime(start_ts, '%Y-%m') AS start_month, count(*) AS incidents, count(*) FILTER (WHERE lag_h > 24) AS late_1d,"
+        " count(*) FILTER (WHERE lag_h > 168) AS late_7d, max(lag_h) AS max_lag_hours FROM l GROUP BY 1"
+    )
+
+
+LATE_RECORDED_INCIDENTS_SQL = _late_sql()
