@@ -3,9 +3,9 @@
 Each round gives every node the least label among itself and its
 neighbours, then jumps pointers (a node takes its label's label), which
 shortens long chains geometrically. Labels are checkpointed every round so
-lineage stays short and a lost executor never replays earlier rounds. The
-loop ends when a round changes no label; the only value brought to the Spark
-driver is that one count.
+lineage stays short and a lost executor never replays earlier rounds. Labels
+never increase, so a round changed nothing exactly when the (exact, decimal)
+sum of labels is unchanged; that one figure is all the Spark driver sees.
 """
 
 from __future__ import annotations
@@ -27,13 +27,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adj = cut_lineage(both.distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         spread = adj.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         best = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.join(best.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
-        nxt = cut_lineage(hop.select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        labels = cut_lineage(hop.select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
+        new_total = _label_sum(labels)
+        if new_total == total:
             break
+        total = new_total
     return labels.select("node", F.col("label").alias("component"))
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]

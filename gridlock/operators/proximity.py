@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlock.functions.geo import KM_PER_DEGREE, planar_distance
-from gridlock.session import cut_lineage
+from gridlock.operators.blocks import chunked, cogroup_blocks
 
 # Half of the 8-neighbourhood: with the cell itself this visits each unordered cell pair once.
 FORWARD_OFFSETS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
@@ -79,53 +79,20 @@ def earlier_neighbour_counts(points: DataFrame, radii_km: dict[str, float], chun
     """For each point, the number of points earlier in (t, id) order within each radius.
 
     `points` has columns id, t (long), lat, lon, all non-null. Distance is
-    planar in degrees; within r km means distance <= r / 111. Work is split
-    into blocks of (query cell, query chunk, neighbour cell, candidate chunk)
-    with at most `chunk` points per side, so even a cell holding a large share
-    of all points is spread over many tasks and no task holds more than two
-    chunks. Each block is counted by a small NumPy kernel (no pairs are
-    materialised); partial counts are summed per point. Returns (id, <name>...)
-    for every point.
+    planar in degrees; within r km means distance <= r / 111. Blocks are grid
+    cells of the largest radius, cut into chunks (see `gridlock.operators.blocks`);
+    each (chunk, neighbour chunk) pair is counted by a small NumPy kernel and the
+    partial counts are summed per point. Returns (id, <name>...) for every point.
     """
     radii = list(radii_km.items())
     max_deg = max(r for _, r in radii) / KM_PER_DEGREE
-    base = _cells(points.select("id", "t", "lat", "lon"), max_deg)
-    cells = base.groupBy("_cx", "_cy").agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.ceil(F.col("_n") / F.lit(chunk)).cast("int"))
-    pts = cut_lineage(
-        base.join(cells.select("_cx", "_cy", "_k"), ["_cx", "_cy"]).withColumn("_salt", F.pmod(F.xxhash64(F.col("id")), F.col("_k")).cast("int"))
-    )
-    cells = pts.select("_cx", "_cy", "_k").distinct()
-    arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ALL_OFFSETS])
-    other = cells.select(F.col("_cx").alias("_ox"), F.col("_cy").alias("_oy"), F.col("_k").alias("_ok"))
-    # Query side: each point goes to every candidate chunk of every occupied neighbour cell.
-    q = (
-        pts.withColumn("_o", F.explode(arr))
-        .withColumns({"_ox": F.col("_cx") + F.col("_o.dx"), "_oy": F.col("_cy") + F.col("_o.dy")})
-        .join(other, ["_ox", "_oy"])
-        .withColumn("_csalt", F.explode(F.sequence(F.lit(0), F.col("_ok") - 1)))
-        .select(
-            F.col("_cx").alias("qx"), F.col("_cy").alias("qy"), F.col("_salt").alias("qs"),
-            F.col("_ox").alias("cx"), F.col("_oy").alias("cy"), F.col("_csalt").alias("cs"),
-            *[F.col(v).alias(v) for v in ("id", "t", "lat", "lon")],
-        )
-    )
-    # Candidate side: each point goes to every query chunk of every occupied neighbour cell.
-    c = (
-        pts.withColumn("_o", F.explode(arr))
-        .withColumns({"_ox": F.col("_cx") - F.col("_o.dx"), "_oy": F.col("_cy") - F.col("_o.dy")})
-        .join(other, ["_ox", "_oy"])
-        .withColumn("_qsalt", F.explode(F.sequence(F.lit(0), F.col("_ok") - 1)))
-        .select(
-            F.col("_ox").alias("qx"), F.col("_oy").alias("qy"), F.col("_qsalt").alias("qs"),
-            F.col("_cx").alias("cx"), F.col("_cy").alias("cy"), F.col("_salt").alias("cs"),
-            *[F.col(v).alias(v) for v in ("id", "t", "lat", "lon")],
-        )
-    )
-    key = ["qx", "qy", "qs", "cx", "cy", "cs"]
+    base = _cells(points.select("id", "t", "lat", "lon"), max_deg).withColumnRenamed("_cx", "_bx").withColumnRenamed("_cy", "_by")
+    pts = chunked(base, chunk)
     names = [f"n{i}" for i in range(len(radii))]
     schema = "id long, " + ", ".join(f"{n} long" for n in names)
     kernel = _count_kernel([r / KM_PER_DEGREE for _, r in radii], strict_time=False)
-    partial = q.groupBy(*key).cogroup(c.groupBy(*key)).applyInPandas(kernel, schema)
+    cols = ["id", "t", "lat", "lon"]
+    partial = cogroup_blocks(pts, pts, cols, cols, kernel, schema)
     return partial.groupBy("id").agg(*[F.sum(n).cast("long").alias(name) for n, (name, _) in zip(names, radii)])
 
 

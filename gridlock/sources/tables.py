@@ -107,6 +107,8 @@ def read_incident_csv(spark: SparkSession, path: str, multi_line: bool = False)
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .csv(path)
     )
