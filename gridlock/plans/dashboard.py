@@ -23,9 +23,9 @@ LARGE_MARKERS = 100
 MEDIUM_MARKERS = 30
 
 
-def _incidents(spark: SparkSession, source: str) -> DataFrame:
+def _incidents(spark: SparkSession, source: str, keep=None) -> DataFrame:
     prepare(spark)
-    return read_incidents(spark, source).withColumn("start_ts", parse_utc("start_datetime"))
+    return read_incidents(spark, source, keep).withColumn("start_ts", parse_utc("start_datetime"))
 
 
 def event_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -76,12 +76,18 @@ def station_workload(spark: SparkSession, source: str, start_date: str | None =
     Bounds are inclusive on the UTC start; a bare date means midnight UTC, so an
     end date leaves out most of that day. The bounds are pushed to the scan-side filter.
     """
-    df = _incidents(spark, source)
     lo, hi = _parse_bound(start_date), _parse_bound(end_date)
-    if lo is not None:
-        df = df.where(F.col("start_ts") >= lo)
-    if hi is not None:
-        df = df.where(F.col("start_ts") <= hi)
+
+    def keep(rows):
+        start = parse_utc("start_datetime")
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (start >= lo)
+        if hi is not None:
+            cond = cond & (start <= hi)
+        return cond
+
+    df = _incidents(spark, source, keep if (lo is not None or hi is not None) else None)
     return workload(df).orderBy(F.desc("total_events"), F.asc("police_station"))
 
 
@@ -101,17 +107,18 @@ def top_stations(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, source: str, event_cause=None, corridor=None, zone=None) -> DataFrame:
-    df = _incidents(spark, source).withColumns(
-        {
-            "event_cause": cat.collapse_cause("event_cause"),
-            "corridor": cat.clean_corridor("corridor"),
-            "zone": cat.clean_zone("zone"),
-        }
-    )
-    for name, value in (("event_cause", event_cause), ("corridor", corridor), ("zone", zone)):
-        if value not in (None, "", "all"):
-            df = df.where(F.col(name) == F.lit(value))
-    return df
+    """Distinct incidents with cleaned cause, corridor and zone, filtered before de-duplication."""
+    cleaners = {"event_cause": cat.collapse_cause, "corridor": cat.clean_corridor, "zone": cat.clean_zone}
+    wanted = {k: v for k, v in (("event_cause", event_cause), ("corridor", corridor), ("zone", zone)) if v not in (None, "", "all")}
+
+    def keep(rows):
+        cond = F.lit(True)
+        for name, value in wanted.items():
+            cond = cond & (cleaners[name](name) == F.lit(value))
+        return cond
+
+    df = _incidents(spark, source, keep if wanted else None)
+    return df.withColumns({name: fn(name) for name, fn in cleaners.items()})
 
 
 def monthly_trend(spark: SparkSession, source: str, event_cause=None, corridor=None, zone=None) -> DataFrame:

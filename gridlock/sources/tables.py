@@ -88,13 +88,22 @@ def null_na_tokens(df: DataFrame) -> DataFrame:
     return df.select(*[na_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in df.columns])
 
 
-def distinct_incidents(raw: DataFrame) -> DataFrame:
-    """One row per id with NA tokens nulled (copies of an id are identical rows)."""
-    return null_na_tokens(raw).dropDuplicates(["id"])
+def distinct_incidents(raw: DataFrame, keep=None) -> DataFrame:
+    """One row per id with NA tokens nulled (copies of an id are identical rows).
+
+    `keep` is an optional function from the NA-nulled rows to a row
+    predicate. Because copies are identical, a row predicate keeps or drops
+    all copies of an id alike, so it is applied before the de-duplication
+    shuffle and shrinks it.
+    """
+    rows = null_na_tokens(raw)
+    if keep is not None:
+        rows = rows.where(keep(rows))
+    return rows.dropDuplicates(["id"])
 
 
-def read_incidents(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_incidents(read_raw_incidents(spark, base))
+def read_incidents(spark: SparkSession, base: str, keep=None) -> DataFrame:
+    return distinct_incidents(read_raw_incidents(spark, base), keep)
 
 
 def read_incident_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
