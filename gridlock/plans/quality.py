@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from gridlock.functions.nulls import NA_TOKENS, BLANK_PATTERN
 from gridlock.session import prepare
-from gridlock.sources.tables import RAW_COLUMN_NAMES, TEXT_COLUMNS, read_incidents, read_raw_incidents, read_table
+from gridlock.sources.tables import RAW_COLUMN_NAMES, TEXT_COLUMNS, read_raw_incidents, read_table
 
 # Published value counts of the export the checks compare against: (column, value, expected rows).
 EXPECTED_DISTRIBUTIONS = (
@@ -114,10 +114,6 @@ def duplicate_incident_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def distinct_incident_rows(spark: SparkSession, source: str) -> DataFrame:
-    return read_incidents(spark, source)
-
-
 def _column_profile_sql() -> str:
     from gridlock.functions import sqltext as sq
 
