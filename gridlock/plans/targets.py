@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from gridlock.functions.categories import closure_flag
 from gridlock.functions.nulls import is_missing
 from gridlock.functions.times import minutes_between
-from gridlock.operators.ordering import exact_quantiles
+from gridlock.operators.ordering import exact_quantiles, grouped_exact_quantiles
 from gridlock.plans.cleaning import with_times
-from gridlock.session import prepare
+from gridlock.session import cut_lineage, prepare
 from gridlock.sources.store import store_table
 from gridlock.sources.tables import read_incidents
 
@@ -93,35 +93,42 @@ def clearance_targets(spark: SparkSession, source: str) -> DataFrame:
 
 
 def describe_clearance(spark: SparkSession, source: str) -> DataFrame:
-    """count, mean, sample deviation, min, quartiles and max of capped minutes and their log."""
+    """count, mean, sample deviation, min, quartiles and max of capped minutes and their log.
+
+    Both measures are stacked into (measure, value) rows so one ranked pass
+    gives the quartiles of both.
+    """
     prepare(spark)
-    df = target_frame(read_incidents(spark, source)).select(
-        F.col("clearance_capped").alias("minutes"), F.col("clearance_log").alias("log_minutes")
-    )
-    rows = []
-    for measure in ("minutes", "log_minutes"):
-        stats = df.agg(
-            F.count(measure).alias("n"),
-            F.avg(measure).alias("mean"),
-            F.stddev_samp(measure).alias("stddev"),
-            F.min(measure).alias("min"),
-            F.max(measure).alias("max"),
-        )
-        q = exact_quantiles(df, measure, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-        rows.append(
-            stats.crossJoin(q).select(
-                F.lit(measure).alias("measure"),
-                F.col("n").cast("bigint"),
-                "mean",
-                F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
-                "min",
-                "p25",
-                "p50",
-                "p75",
-                "max",
+    df = target_frame(read_incidents(spark, source))
+    stacked = df.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("minutes").alias("measure"), F.col("clearance_capped").alias("v")),
+                F.struct(F.lit("log_minutes").alias("measure"), F.col("clearance_log").alias("v")),
             )
-        )
-    return rows[0].unionByName(rows[1])
+        ).alias("m")
+    ).select("m.*")
+    stacked = cut_lineage(stacked)
+    stats = stacked.groupBy("measure").agg(
+        F.count("v").cast("bigint").alias("n"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    q = grouped_exact_quantiles(stacked, "measure", "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    measures = spark.createDataFrame([("minutes",), ("log_minutes",)], "measure string")
+    return measures.join(stats, "measure", "left").join(q, "measure", "left").select(
+        "measure",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "mean",
+        F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
+        "min",
+        "p25",
+        "p50",
+        "p75",
+        "max",
+    )
 
 
 def feature_build_stats(spark: SparkSession, source: str) -> DataFrame:
