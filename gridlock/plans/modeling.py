@@ -21,7 +21,7 @@ from gridlock.plans.cleaning import clean_incidents
 from gridlock.plans.features import cross_features, holiday_dates, keyword_flags, with_calendar, with_holiday
 from gridlock.plans.history import CELL_SIZE, history_base, history_counts, radius_counts
 from gridlock.plans.targets import assert_no_censored_targets, cap_clearance, clearance_minutes
-from gridlock.session import prepare
+from gridlock.session import cut_lineage, prepare
 from gridlock.sources.store import store_table
 from gridlock.sources.tables import read_incidents
 
@@ -104,10 +104,33 @@ OTHER_COLUMNS = (
 )
 
 
+SOURCE_COLUMNS = (
+    "id",
+    "event_type",
+    "latitude",
+    "longitude",
+    "address",
+    "event_cause",
+    "requires_road_closure",
+    "start_datetime",
+    "closed_datetime",
+    "resolved_datetime",
+    "status",
+    "description",
+    "veh_type",
+    "corridor",
+    "priority",
+    "police_station",
+    "zone",
+    "junction",
+)
+
+
 def feature_frame(spark: SparkSession, source: str, top_junctions: int = 15) -> DataFrame:
     """id, the 44 features, display columns and targets of every incident (not stored)."""
     prepare(spark)
-    inc = read_incidents(spark, source)
+    # Several branches read the distinct incidents; de-duplicate once and materialise the needed columns.
+    inc = cut_lineage(read_incidents(spark, source).select(*SOURCE_COLUMNS))
     clean = clean_incidents(inc, top_junctions=top_junctions, strict_start=True).withColumn(
         "h3_cell", grid_cell("latitude", "longitude", CELL_SIZE)
     )
