@@ -107,7 +107,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float]) -> DataF
     Matches the usual definition: with n sorted values, the quantile at p lies at
     0-based rank h = (n - 1) p, between ranks floor(h) and ceil(h). The values
     are range-sorted and ranked once; only the few needed ranks are picked out,
-    so no task or the driver ever holds all values. NULL when there are no values.
+    so no task or the Spark driver ever holds all values. NULL when there are no values.
     """
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(F.col(value).alias("_v"))
     # A unique order: the value, then a tie-breaker that is stable for the tagged data.

@@ -110,7 +110,7 @@ def text_and_cross_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feature_coverage(spark: SparkSession, source: str, cell_size: float = CELL_SIZE) -> DataFrame:
-    """One record of coverage figures used to judge the features."""
+    """One record of coverage figures that show how well each feature is populated."""
     prepare(spark)
     df = read_incidents(spark, source).select(
         "id",
