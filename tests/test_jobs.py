@@ -93,3 +93,29 @@ def test_radius_counts_equal_grid_free_count(spark):
     unlocated = [r[0] for r in d if r[1] is None or r[2] is None]
     assert all(got[i] == (0, 0) for i in unlocated)
     assert np.all(np.array([v[0] <= v[1] for v in got.values()]))
+
+
+def test_approx_quantiles_rank_error_within_one_percent(spark):
+    from gridlock.functions import sqltext as sq
+
+    src = source("odd")
+    got = {r.event_cause: r for r in sketches.approx_clearance_quantiles(spark, src).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW incidents AS SELECT * FROM read_parquet('{src}/incidents.parquet')")
+    rows = con.execute(
+        "WITH " + sq.TARGETS_CTE + " SELECT " + sq.CAUSE + " AS cause, clearance_minutes FROM m "
+        "WHERE clearance_minutes IS NOT NULL AND event_cause IS NOT NULL AND NOT regexp_matches(event_cause, '^\\s*$')"
+    ).fetchall()
+    by = {}
+    for cause, v in rows:
+        by.setdefault(cause, []).append(v)
+    assert set(by) == set(got)
+    for cause, vals in by.items():
+        vals = np.sort(np.array(vals))
+        n = len(vals)
+        assert got[cause].n == n
+        for p, field in ((0.5, "p50"), (0.9, "p90"), (0.95, "p95")):
+            v = getattr(got[cause], field)
+            lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right") - 1
+            target = p * (n - 1)
+            assert min(abs(lo - target), abs(hi - target)) <= 0.01 * n + 1, (cause, field)
