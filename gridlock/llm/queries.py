@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlock.llm import repeats
+from gridlock.llm import neardup, repeats
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -20,3 +20,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Words that each document keeps once passages of 50 words found in earlier documents are cut."""
     kept = repeats.remove_repeated_passages(table(spark, source, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """The near-duplicate group of each document, and whether it is the one to keep."""
+    return neardup.near_duplicate_groups(table(spark, source, "documents")).withColumnRenamed("id", "doc_id")
