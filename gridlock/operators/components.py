@@ -5,7 +5,8 @@ neighbours, then jumps pointers (a node takes its label's label), which
 shortens long chains geometrically. Labels are checkpointed every round so
 lineage stays short and a lost executor never replays earlier rounds. Labels
 never increase, so a round changed nothing exactly when the (exact, decimal)
-sum of labels is unchanged; that one figure is all the Spark driver sees.
+sum of labels is unchanged; that one figure is all the Spark driver sees, and
+the rounds go on until then.
 """
 
 from __future__ import annotations
@@ -15,10 +16,8 @@ from pyspark.sql import functions as F
 
 from gridlock.session import cut_lineage
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the least node id of the node's component.
 
     `nodes` has a long column `node`; `edges` has long columns `src`, `dst`
@@ -28,16 +27,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     adj = cut_lineage(both.distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
     total = _label_sum(labels)
-    for _ in range(max_rounds):
+    while True:
         spread = adj.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         best = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.join(best.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
         labels = cut_lineage(hop.select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
         new_total = _label_sum(labels)
         if new_total == total:
-            break
+            return labels.select("node", F.col("label").alias("component"))
         total = new_total
-    return labels.select("node", F.col("label").alias("component"))
 
 
 def _label_sum(labels: DataFrame):
