@@ -1,2 +1,61 @@
-"""From raw documents to packed training sequences."""
-STAGES = []
+"""From raw documents to packed training sequences, stage by stage.
+
+Each stage takes the session, the documents that are left and the folder of
+the source tables. `run` writes what a stage returns as Parquet and reads it
+again for the next one, so that a lost executor never repeats earlier stages.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridlock.llm import neardup, packing, repeats, toxicity
+from gridlock.llm.queries import table, tokenizer_file
+from gridlock.session import new_run_path
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that the model learned from all labels finds toxic."""
+    weights = toxicity.fit(docs, table(spark, sf_dir, "labels"))
+    toxic = toxicity.score(docs, weights).where("predicted = 1").select(F.col("id").alias("doc_id"))
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    others = neardup.near_duplicate_groups(docs).where("not kept").select(F.col("id").alias("doc_id"))
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 50 words that earlier documents hold; texts without any stay as they are, and emptied documents go."""
+    cut = repeats.remove_repeated_passages(docs).where("n_removed > 0").select(F.col("id").alias("doc_id"), "kept_text")
+    joined = docs.join(cut, "doc_id", "left").where("kept_text is null or kept_text != ''")
+    text = F.coalesce("kept_text", "text")
+    fresh = {"text": text} | ({"n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return joined.select([fresh[c].alias(c) if c in fresh else F.col(c) for c in docs.columns])
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise the documents and assign their pieces to sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")).withColumnRenamed("id", "doc_id")
+    return packing.pack(pieces)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near-duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table."""
+    docs = table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        path = new_run_path(spark, f"corpus-{name.replace(' ', '-')}", sf_dir)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

@@ -21,14 +21,15 @@ chunks meet in some task, so no list is collected whole and none is cut off.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlock.llm import textblocks as tb
+from gridlock.llm.meeting import blocks_of, forest, meet
 from gridlock.operators.components import connected_components
 from gridlock.session import cut_lineage
 
@@ -116,53 +117,18 @@ def _candidate_pairs(classes: DataFrame) -> DataFrame:
     # A document's unshared pairs come first in its order of rarity, so they use up the start of its prefix.
     prefix = own.where(F.size("shared") >= MATCHES).select("rep", F.expr(f"slice(shared, 1, size(shared) - {MATCHES} + 1)").alias("prefix"))
     lists = cut_lineage(prefix.join(classes.select("rep", "keys"), "rep").select("rep", "keys", F.explode("prefix").alias("post")).select("rep", "keys", "post.df", "post.key"))
-    met = _meet(lists, F.col("key"), F.ceil(F.col("df") / LIST_CHUNK), lists.count() / POSTS_PER_BUCKET)
+    met = meet(lists, F.col("key"), F.ceil(F.col("df") / LIST_CHUNK), lists.count() / POSTS_PER_BUCKET)
     schema = "src long, dst long"
     return cut_lineage(met.groupBy("bucket").applyInArrow(_count_collisions, schema).distinct())
 
 
-def _meet(rows: DataFrame, key: Column, chunks: Column, buckets: float) -> DataFrame:
-    """Deal rows with `rep` out to tasks so that any two of a key meet: `block` holds one chunk of the key, or two of its several."""
-    own = F.pmod(F.xxhash64("rep"), chunks)
-    pairs = F.when(chunks <= 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(F.sequence(F.lit(1).cast("long"), chunks - 1), lambda k: F.least(own, (own + k) % chunks) * chunks + F.greatest(own, (own + k) % chunks))
-    )
-    block = F.xxhash64("block_key", "pair")
-    dealt = rows.withColumn("block_key", key).withColumn("pair", F.explode(pairs)).withColumn("block", block).drop("block_key", "pair")
-    return dealt.withColumn("bucket", F.pmod("block", F.lit(tb.power_of_two(buckets, 16))))
-
-
-def forest(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Edges that connect whatever `near` connects; `near(i, others)` tells which of the others are linked with i.
-
-    Members already reached are skipped, so a group in which most are linked
-    with most takes few steps.
-    """
-    edges, rest = [], np.arange(n)
-    while len(rest):
-        queue, rest = [int(rest[0])], rest[1:]
-        while queue and len(rest):
-            i = queue.pop()
-            hit = near(i, rest)
-            new, rest = rest[hit], rest[~hit]
-            edges += [(i, int(j)) for j in new]
-            queue += new.tolist()
-    return edges
-
-
-def _blocks(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The documents of a table, and for each of its blocks the rows."""
-    order, runs = tb.equal_runs(table.column("block").to_numpy().view(np.uint64))
-    return table.column("rep").to_numpy(), [x for x in np.split(order, runs[1:]) if len(x) > 1]
-
-
 def _pairs(reps: np.ndarray, edges: list[tuple[int, int]]) -> pa.Table:
     ends = reps[np.array(edges, np.int64).reshape(-1, 2)]
     return pa.table([pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], names=["src", "dst"])
 
 
 def _count_collisions(table: pa.Table) -> pa.Table:
-    reps, blocks = _blocks(table)
+    reps, blocks = blocks_of(table)
     keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
     edges = []
     for rows in blocks:
@@ -180,7 +146,7 @@ def _confirmed_links(texts: DataFrame, classes: DataFrame, candidates: DataFrame
     weight = members.agg(F.sum("n_shingles")).first()[0] or 0
     chosen = texts.join(members.select("rep", "component", "total"), F.col("id") == F.col("rep")).dropDuplicates(["rep"])
     sets = chosen.select("rep", "component", "total", "text").mapInArrow(_sets, "rep long, component long, total long, shingles binary")
-    met = _meet(sets, F.col("component"), F.ceil(F.col("total") / SHINGLES_PER_CHUNK), weight / SHINGLES_PER_CHUNK)
+    met = meet(sets, F.col("component"), F.ceil(F.col("total") / SHINGLES_PER_CHUNK), weight / SHINGLES_PER_CHUNK)
     return cut_lineage(met.groupBy("bucket").applyInArrow(_compare_sets(percent), "src long, dst long").distinct())
 
 
@@ -209,7 +175,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _compare_sets(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        reps, blocks = _blocks(table)
+        reps, blocks = blocks_of(table)
         packed, edges = table.column("shingles").combine_chunks(), []
         for rows in blocks:
             sets = [np.frombuffer(packed[int(r)].as_buffer(), np.uint64) for r in rows]

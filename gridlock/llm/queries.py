@@ -6,16 +6,38 @@ be compared with another without moving the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlock.llm import neardup, repeats
+from gridlock.llm import bytepairs, language, neardup, packing, repeats, suffixes, toxicity, vectors, webarchive
+from gridlock.session import new_run_path
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def fold(column: str, folds: int) -> Column:
+    """A stable fold (from 0) for each id, by the CRC-32 of its text form."""
+    return F.crc32(F.col(column).cast("string")) % folds
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The content of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity of each document; a third of the ids is held out from training, so that accuracy can be measured on it."""
+    docs, held_out = table(spark, source, "documents"), fold("doc_id", 3) == 1
+    weights = toxicity.fit(docs, table(spark, source, "labels").where(~held_out))
+    scored = toxicity.score(docs, weights).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Words that each document keeps once passages of 50 words found in earlier documents are cut."""
     kept = repeats.remove_repeated_passages(table(spark, source, "documents"))
@@ -25,3 +47,48 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The near-duplicate group of each document, and whether it is the one to keep."""
     return neardup.near_duplicate_groups(table(spark, source, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Each document encoded to token ids and decoded again."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = bytepairs.decode_ids(bytepairs.encode_texts(table(spark, source, "documents"), ranks), ranks)
+    tokens = (F.octet_length("ids") / 4).cast("long")
+    return decoded.select(F.col("id").alias("doc_id"), tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in training sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    digests = pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(digests)
+
+
+def language_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Chance of each document under models of the corpus; a fifth of the ids is held out from training."""
+    return language.score_texts(table(spark, source, "documents"), fold("doc_id", 5) == 1).withColumnRenamed("id", "doc_id")
+
+
+def duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The near-duplicate group of each embedding, and whether it is the one to keep."""
+    return vectors.duplicate_vector_groups(table(spark, source, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by inner product in steps of 1/256."""
+    whole = vectors.usable(table(spark, source, "embeddings"), "vec_id", "embedding")  # floor() would turn NaN into a number
+    rows = whole.select(F.col("id").alias("vec_id"), F.transform("vector", lambda x: F.floor(x * 256)).alias("embedding"))
+    found = vectors.nearest(rows.where(F.col("vec_id") % 50 == 0), rows, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Store all web pages in new WARC archives, and read from these what each record holds."""
+    path = new_run_path(spark, "web-archives", source)
+    webarchive.write_archives(table(spark, source, "pages"), path)
+    return webarchive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def shared_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Passages of 50 words or more of each document that an earlier document holds as well."""
+    return suffixes.repeated_spans(table(spark, source, "documents")).withColumnRenamed("id", "doc_id")

@@ -146,22 +146,5 @@ def cut_words(batch: pa.RecordBatch, repeated: np.ndarray, window: int) -> pa.Re
     lengths = np.add.reduceat(gone, first, dtype=np.int64) if len(first) else first
     removed = np.add.reduceat(np.append(gone, False), words.first[:-1], dtype=np.int64) * (np.diff(words.first) > 0)
     spans = pa.StructArray.from_arrays([pa.array(first - words.first[owner[first]]), pa.array(lengths)], names=["first_word", "n_words"])
-    arrays = [batch.column("id"), join_words(words, ~gone), pa.array(np.diff(words.first)), pa.array(removed), pa.ListArray.from_arrays(pa.array(np.searchsorted(first, words.first), pa.int32()), spans)]
+    arrays = [batch.column("id"), tb.join_words(words, ~gone), pa.array(np.diff(words.first)), pa.array(removed), pa.ListArray.from_arrays(pa.array(np.searchsorted(first, words.first), pa.int32()), spans)]
     return pa.RecordBatch.from_arrays(arrays, names=["id", "kept_text", "n_words", "n_removed", "removed"])
-
-
-def join_words(words: tb.Words, keep: np.ndarray) -> pa.Array:
-    """The kept words of each text, joined by one space."""
-    data, starts = words.data, words.starts
-    filled = ~tb.IS_BLANK[data]
-    if not len(starts):
-        return pa.array([""] * (len(words.offsets) - 1), pa.string())
-    stays = filled & np.repeat(np.append(False, keep), np.diff(np.concatenate([[0], starts, [len(data)]])))
-    kept, owner = np.flatnonzero(keep), tb.owners(words.first)
-    joined = kept[:-1][owner[kept[1:]] == owner[kept[:-1]]]  # kept words that another of the same text follows
-    blank = np.add.reduceat(filled, starts, dtype=np.int64)[joined] + starts[joined]
-    stays[blank] = True
-    out = data.copy()
-    out[blank] = ord(" ")
-    ends = np.concatenate([[0], np.cumsum(stays, dtype=np.int64)])[words.offsets].astype(np.int32)
-    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(out[stays]))

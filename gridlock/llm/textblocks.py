@@ -193,3 +193,20 @@ def power_of_two(wanted: float, least: int = 1) -> int:
     while out < wanted:
         out *= 2
     return out
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by one space."""
+    data, starts = words.data, words.starts
+    filled = ~IS_BLANK[data]
+    if not len(starts):
+        return pa.array([""] * (len(words.offsets) - 1), pa.string())
+    stays = filled & np.repeat(np.append(False, keep), np.diff(np.concatenate([[0], starts, [len(data)]])))
+    kept, owner = np.flatnonzero(keep), owners(words.first)
+    joined = kept[:-1][owner[kept[1:]] == owner[kept[:-1]]]  # kept words that another of the same text follows
+    blank = np.add.reduceat(filled, starts, dtype=np.int64)[joined] + starts[joined]
+    stays[blank] = True
+    out = data.copy()
+    out[blank] = ord(" ")
+    ends = np.concatenate([[0], np.cumsum(stays, dtype=np.int64)])[words.offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(out[stays]))
