@@ -10,8 +10,8 @@ lowest rank in use, and entries that a merge has overtaken are skipped.
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,54 +24,7 @@ from gridlock.llm import textblocks as tb
 #: The split pattern of the byte-level vocabulary with 50,256 ranks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED = 300_000
-
-
-class RankQueue:
-    """Positions by merge rank, lowest rank and position first."""
-
-    BITS = 6
-
-    def __init__(self, ranks: int):
-        self.levels: list[dict[int, int]] = []
-        while not self.levels or ranks > 1:
-            self.levels.append({})
-            ranks = (ranks >> self.BITS) + (ranks & ((1 << self.BITS) - 1) > 0)
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heapq.heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        for level in self.levels:
-            word, bit = rank >> self.BITS, 1 << (rank & 63)
-            known = level.get(word, 0)
-            level[word] = known | bit
-            if known:
-                return
-            rank = word
-
-    def pop(self) -> tuple[int, int] | None:
-        rank = 0
-        for level in reversed(self.levels):  # find-first-set from the top word down
-            word = level.get(rank, 0)
-            if not word:
-                return None
-            rank = rank << self.BITS | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            at = rank
-            for level in self.levels:
-                left = level[at >> self.BITS] & ~(1 << (at & 63))
-                level[at >> self.BITS] = left
-                if left:
-                    break
-                at >>= self.BITS
-        return rank, position
+REMEMBERED = 400_000
 
 
 class BytePairs:
@@ -80,8 +33,7 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.size = max(ranks.values(), default=0) + 1
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, lines: str, pattern: str = SPLIT) -> BytePairs:
@@ -89,52 +41,70 @@ class BytePairs:
         return cls({base64.b64decode(token): int(rank) for token, rank in map(str.split, filter(None, lines.split("\n")))}, pattern)
 
     def merge(self, piece: bytes) -> list[int]:
-        """The ids of one piece."""
-        whole = self.ranks.get(piece)
+        """The ids of one piece.
+
+        `top` has a bit for each group of 256 ranks in use, `leaves` a bit for each
+        rank of a group, and `buckets` the positions that wait at a rank. The lowest
+        set bit of each gives the next merge.
+        """
+        find = self.ranks.get
+        whole = find(piece)
         if whole is not None:
             return [whole]
-        n, ranks, queue = len(piece), self.ranks, RankQueue(self.size)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # where the parts beside the part at i start
-        waiting = [-1] * n  # rank at which the part at i merges with the next one
-
-        def offer(i: int) -> None:
-            j = after[i]
-            rank = ranks.get(piece[i : after[j]], -1) if j < n else -1
-            waiting[i] = rank
-            if rank >= 0:
-                queue.push(rank, i)
-
-        for i in range(n - 1):
-            offer(i)
-        while (lowest := queue.pop()) is not None:
-            rank, i = lowest
-            if waiting[i] != rank:
-                continue
+        n = len(piece)
+        after, before = list(range(1, n + 2)), list(range(-1, n))  # where the parts beside the part at i start
+        waiting = [-1] * (n + 1)  # rank at which the part at i merges with the next one
+        top, leaves, buckets = 0, {}, {}
+        new = range(n - 1)
+        while True:
+            for i in new:
+                j = after[i]
+                rank = waiting[i] = find(piece[i : after[j]], -1) if j < n else -1
+                if rank < 0:
+                    continue
+                bucket = buckets.get(rank)
+                if bucket:
+                    heappush(bucket, i)
+                    continue
+                buckets[rank] = [i]
+                group = rank >> 8
+                leaves[group] = leaves.get(group, 0) | 1 << (rank & 255)
+                top |= 1 << group
+            while top:
+                group = (top & -top).bit_length() - 1
+                leaf = leaves[group]
+                rank = group << 8 | (leaf & -leaf).bit_length() - 1
+                bucket = buckets[rank]
+                i = heappop(bucket)
+                if not bucket:
+                    leaf &= leaf - 1
+                    leaves[group] = leaf
+                    if not leaf:
+                        top &= top - 1
+                if waiting[i] == rank:  # else a merge has overtaken the entry
+                    break
+            else:
+                break
             j = after[i]
             waiting[j], after[i] = -1, after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            offer(i)
-            if before[i] >= 0:
-                offer(before[i])
+            before[after[i]] = i
+            new = (i, before[i]) if i else (i,)
         out, i = [], 0
         while i < n:
-            out.append(ranks[piece[i : after[i]]])
+            out.append(self.ranks[piece[i : after[i]]])
             i = after[i]
         return out
 
-    def encode(self, text: str) -> np.ndarray:
-        known, out = self.known, []
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.merge(piece.encode())
-                if len(piece) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
-            out += ids
-        return np.array(out, "<u4")
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        pieces = self.split(text)
+        missing = set(pieces).difference(self.known)
+        if len(self.known) + len(missing) > REMEMBERED:
+            self.known.clear()
+            missing = set(pieces)
+        for piece in missing:
+            self.known[piece] = b"".join([rank.to_bytes(4, "little") for rank in self.merge(piece.encode())])
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -154,7 +124,7 @@ def encode_texts(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "t
         pairs = BytePairs.load(shared.value, pattern)
         for batch in batches:
             for part in tb.slices(batch, "text"):
-                ids = pa.array([pairs.encode(t or "").tobytes() for t in part.column("text").to_pylist()], pa.binary())
+                ids = pa.array([pairs.encode(t or "") for t in part.column("text").to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), ids], names=["id", "ids"])
 
     return docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(run, f"id {docs.schema[id].dataType.simpleString()}, ids binary")
