@@ -39,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and assign their pieces to sequences of 2,048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")).withColumnRenamed("id", "doc_id")
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken")).withColumnRenamed("id", "doc_id")
     return packing.pack(pieces)
 
 

@@ -11,15 +11,17 @@ pieces left over are packed largest first.
 
 from __future__ import annotations
 
-import os
+import base64
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlock.llm import textblocks as tb
+from gridlock.llm.bytepairs import SPLIT
 from gridlock.session import cut_lineage
 
 SEQUENCE = 2048
@@ -28,26 +30,23 @@ END_ID = 1
 CLASSES = 256
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text", length: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text", length: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Tokenise each text, add `end_id`, and cut the ids at multiples of `length`.
 
-    `tokenizer` is the content of a tokenizer's JSON file. Returns one row per
-    piece: `id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned
+    `ranks` is the content of a rank file for byte-pair encoding. Text that spells
+    a special token is ordinary text. Returns one row per piece: `id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned
     32-bit). Null and empty texts consist of the end id alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(shared.value)
-        model.encode_special_tokens = True
+        table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, shared.value.splitlines())}
+        model = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         for batch in batches:
-            for part in tb.slices(batch, "text", 1 << 18):
+            for part in tb.slices(batch, "text"):
                 rows = []
-                for key, code in zip(part.column("id").to_pylist(), model.encode_batch_fast([t or "" for t in part.column("text").to_pylist()], add_special_tokens=False)):
-                    ids = np.array([*code.ids, end_id], "<u4")
+                for key, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                    ids = np.array([*model.encode_ordinary(text or ""), end_id], "<u4")
                     rows += [(key, a, min(length, len(ids) - a), len(ids), ids[a : a + length].tobytes()) for a in range(0, len(ids), length)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["id", "start", "length", "doc_tokens", "ids"])
 

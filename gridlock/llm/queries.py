@@ -59,7 +59,7 @@ def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each tokenised document lies in training sequences of 2,048 tokens."""
-    pieces = packing.token_pieces(table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     digests = pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests)
 

@@ -22,7 +22,7 @@ from gridlock.llm import textblocks as tb
 #: Words and word beginnings are hashed to this many weights.
 WEIGHTS = 1 << 18
 #: Labelled documents the model is fitted on, half from each class if there are enough.
-FIT_ROWS = 8000
+FIT_ROWS = 4000
 PREFIXES = (4, 5)
 BIAS = -8.0
 
@@ -101,8 +101,10 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     pairs = np.frombuffer(b"".join(found.packed), np.int64)
     features, owner = (pairs & (WEIGHTS - 1)).astype(np.int32), np.repeat(np.arange(len(target)), sizes)
     # Only features that toxic documents hold clearly more often than others can mark a sentence.
+    del found
     seen = np.unique(owner * WEIGHTS + features)
     counts = [np.bincount(seen[target[seen // WEIGHTS] == k] % WEIGHTS, minlength=WEIGHTS) / max(1, (target == k).sum()) for k in (0, 1)]
+    del seen
     least = 2 / max(1, (target == 1).sum())
     telling = (counts[1] >= least) & (counts[1] > 4 * counts[0] + least / 2)
     stays = telling[features]

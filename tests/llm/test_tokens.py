@@ -32,17 +32,15 @@ def test_encoding_equals_the_public_library_and_decodes(spark, ranks):
         assert bytes(r.decoded).decode() == (texts[r.id] or "")
 
 
-def test_pieces_hold_every_id_once_and_pack_tightly(spark, tokenizer_dir):
+def test_pieces_hold_every_id_once_and_pack_tightly(spark, tokenizer_dir, ranks):
     from tokenizers import Tokenizer
 
-    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json")) as file:
-        content = file.read()
-    model = Tokenizer.from_str(content)
+    model = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))  # the same vocabulary in another library
     model.encode_special_tokens = True
     rnd = random.Random(2)
     texts = ODD + [" ".join(rnd.choices(["tion", "era", "the", "x"], k=int(rnd.expovariate(1 / 400)))) for _ in range(1500)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    rows = packing.pack(packing.token_pieces(docs, content)).collect()
+    rows = packing.pack(packing.token_pieces(docs, ranks)).collect()
     held = {}
     for r in sorted(rows, key=lambda r: (r.id, r.start)):
         assert len(held.setdefault(r.id, [])) == r.start and len(r.ids) == 4 * r.length
