@@ -38,9 +38,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and assign their pieces to sequences of 2,048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken")).withColumnRenamed("id", "doc_id")
-    return packing.pack(pieces)
+    """Tokenise the documents and assign their pieces to sequences of 2,048 tokens.
+
+    The result says where each piece lies; a loader that reads the documents finds
+    its tokens by `start` and `length`, and can check them by their CRC-32.
+    """
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 STAGES = [

@@ -97,19 +97,17 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     if found.label.nunique() < 2:
         return weights
     target = found.label.to_numpy()
-    sizes = np.array([len(p) // 8 for p in found.packed])
-    pairs = np.frombuffer(b"".join(found.packed), np.int64)
-    features, owner = (pairs & (WEIGHTS - 1)).astype(np.int32), np.repeat(np.arange(len(target)), sizes)
+    documents = [np.frombuffer(p, np.int64) for p in found.packed]
     # Only features that toxic documents hold clearly more often than others can mark a sentence.
-    del found
-    seen = np.unique(owner * WEIGHTS + features)
-    counts = [np.bincount(seen[target[seen // WEIGHTS] == k] % WEIGHTS, minlength=WEIGHTS) / max(1, (target == k).sum()) for k in (0, 1)]
-    del seen
-    least = 2 / max(1, (target == 1).sum())
+    counts = np.zeros((2, WEIGHTS))
+    for kind, pairs in zip(target, documents):
+        counts[kind, np.unique(pairs & (WEIGHTS - 1))] += 1 / (target == kind).sum()
+    least = 2 / (target == 1).sum()
     telling = (counts[1] >= least) & (counts[1] > 4 * counts[0] + least / 2)
-    stays = telling[features]
-    features, owner = features[stays], owner[stays]
-    _, sentence = np.unique(owner << 32 | (pairs[stays] >> 18), return_inverse=True)
+    documents = [pairs[telling[pairs & (WEIGHTS - 1)]] for pairs in documents]
+    pairs, owner = np.concatenate(documents), np.repeat(np.arange(len(target)), [len(p) for p in documents])
+    features = pairs & (WEIGHTS - 1)
+    _, sentence = np.unique(owner << 32 | (pairs >> 18), return_inverse=True)
     texts = np.zeros(sentence.max(initial=-1) + 1, np.int64)
     texts[sentence] = owner
     squares = np.full(WEIGHTS, 1e-6, np.float32)
