@@ -36,6 +36,10 @@ CLEAN_COLUMNS = (
 )
 
 
+#: Junctions that keep their name in the clean table; the rest are bucketed.
+TOP_JUNCTIONS = 15
+
+
 def with_times(df: DataFrame, strict_start: bool = False) -> DataFrame:
     """Add start_ts, closed_ts and resolved_ts parsed as UTC."""
     start = parse_required("start_datetime", "start_datetime") if strict_start else parse_utc("start_datetime")
@@ -65,7 +69,7 @@ def bucket_rare(df: DataFrame, column: str, k: int, other: str, unknown: str) ->
     return joined.withColumn(column, value).drop("_top_value")
 
 
-def clean_incidents(incidents: DataFrame, top_junctions: int = 15, strict_start: bool = False) -> DataFrame:
+def clean_incidents(incidents: DataFrame, top_junctions: int = TOP_JUNCTIONS, strict_start: bool = False) -> DataFrame:
     """Distinct incidents to the clean table (see CLEAN_COLUMNS)."""
     df = with_times(incidents, strict_start=strict_start)
     df = df.select(
@@ -95,7 +99,7 @@ def clean_incidents(incidents: DataFrame, top_junctions: int = 15, strict_start:
     return df.select(*CLEAN_COLUMNS)
 
 
-def ingest_incidents(spark: SparkSession, source: str, top_junctions: int = 15, expected_rows: int = 8173) -> DataFrame:
+def ingest_incidents(spark: SparkSession, source: str, top_junctions: int = TOP_JUNCTIONS, expected_rows: int = 8173) -> DataFrame:
     """Validate, clean and store the incident export; returns the stored clean table.
 
     The shape and distribution checks are stored as a run report next to the
@@ -115,7 +119,7 @@ def ingest_incidents(spark: SparkSession, source: str, top_junctions: int = 15,
     return stored.select(*CLEAN_COLUMNS)
 
 
-def _ingest_sql(top_junctions: int = 15, bucket_junctions: bool = True) -> str:
+def _ingest_sql(top_junctions: int = TOP_JUNCTIONS, bucket_junctions: bool = True) -> str:
     from gridlock.functions import sqltext as sq
 
     junction = (
