@@ -1,12 +1,12 @@
-"""Connected components of an edge DataFrame by min-label propagation.
-
-Each round gives every node the least label among itself and its
-neighbours, then jumps pointers (a node takes its label's label), which
-shortens long chains geometrically. Labels are checkpointed every round so
-lineage stays short and a lost executor never replays earlier rounds. Labels
-never increase, so a round changed nothing exactly when the (exact, decimal)
-sum of labels is unchanged; that one figure is all the Spark driver sees, and
-the rounds go on until then.
+"""Connected components of an edge DataFrame by alternating stars.
+
+Each edge points from its larger to its smaller end. A round first moves every
+edge from its smaller end to that end's least neighbour (large star), then joins
+all smaller neighbours of a node to the least of them (small star). Both keep
+what is connected, and long chains shrink geometrically to stars around the
+least node. Edges are checkpointed every round, so lineage stays short and a lost
+executor never replays earlier rounds. Rounds go on until only stars are left;
+whether that is so is all the Spark driver sees.
 """
 
 from __future__ import annotations
@@ -21,22 +21,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the least node id of the node's component.
 
     `nodes` has a long column `node`; `edges` has long columns `src`, `dst`
-    (undirected; both directions are added here).
+    (undirected, repeats and loops allowed), whose ends are all in `nodes`.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    total = _label_sum(labels)
-    while True:
-        spread = adj.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.join(best.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
-        labels = cut_lineage(hop.select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        new_total = _label_sum(labels)
-        if new_total == total:
-            return labels.select("node", F.col("label").alias("component"))
-        total = new_total
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    links = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    links = cut_lineage(links.where("high != low").distinct())
+    while not _only_stars(links):
+        links = cut_lineage(_small_star(_large_star(links)).distinct())
+    return nodes.select("node").distinct().join(links, F.col("node") == F.col("high"), "left").select("node", F.coalesce("low", "node").alias("component"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour and no larger ones, or the other way round."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")), F.struct(F.col("low").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    roles = ends.groupBy("end.node").agg(F.sum("end.up").alias("smaller"), F.count("*").alias("all"))
+    return roles.agg(F.max(F.expr("smaller > 0 and all > 1"))).first()[0] is not True
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    ends = links.join(least, "high").select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
+    return ends.where("high != low")
