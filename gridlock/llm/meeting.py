@@ -32,17 +32,19 @@ def meet(rows: DataFrame, key: Column, chunks: Column, buckets: float) -> DataFr
 def forest(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Edges that connect whatever `near` connects; `near(i, others)` tells which of the others are linked with i.
 
+    They lead from the first member of each group to its others, which keeps paths through many groups short.
     Members already reached are skipped, so a group in which most are linked
     with most takes few steps.
     """
     edges, rest = [], np.arange(n)
     while len(rest):
-        queue, rest = [int(rest[0])], rest[1:]
+        first, rest = int(rest[0]), rest[1:]
+        queue = [first]
         while queue and len(rest):
             i = queue.pop()
             hit = near(i, rest)
             new, rest = rest[hit], rest[~hit]
-            edges += [(i, int(j)) for j in new]
+            edges += [(first, int(j)) for j in new]
             queue += new.tolist()
     return edges
 
