@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlock.functions.times import parse_utc
 from gridlock.operators.encoding import stratified_split
-from gridlock.operators.intervals import merge_into_episodes
+from gridlock.operators.intervals import merge_into_episodes, overlap_counts
 from gridlock.operators.nearest import nearest_target
 from gridlock.operators.ordering import exact_quantiles, grouped_exact_quantiles
 from gridlock.plans.history import history_counts
@@ -167,3 +167,33 @@ def test_csv_export_reads_back(spark, tmp_path):
     a = {r.id: (r.latitude, r.start_datetime) for r in raw.collect()}
     b = {r.id: (r.latitude, r.start_datetime) for r in back.collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_overlap_counts_equal_brute_force(spark, partitions):
+    """One key holds most rows, spans touch, repeat or end before they start."""
+    rng = random.Random(3)
+    rows = []
+    for _ in range(600):
+        start = rng.randrange(0, 400)
+        rows.append((start, start + rng.choice([0, 5, 30, 200, -3, -20]), rng.choice(["hot"] * 4 + ["cold", None]), rng.choice("abcd")))
+    rows += [(None, 5, "hot", "a"), (5, None, "hot", "b")]
+    expected = {}
+    for i, (s1, e1, k1, g1) in enumerate(rows):
+        for s2, e2, k2, g2 in rows[:i]:
+            if k1 and k1 == k2 and g1 != g2 and None not in (s1, e1, s2, e2) and s1 <= e2 and s2 <= e1:
+                pair = (k1, *sorted((g1, g2)))
+                expected[pair] = expected.get(pair, 0) + 1
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = overlap_counts(spark.createDataFrame(rows, "s_us long, e_us long, k string, g string"), "k", "g", 50).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+    counts = {}
+    for r in found:
+        pair = (r.key, *sorted((r.open, r.started)))
+        counts[pair] = counts.get(pair, 0) + r.n
+    assert {k: n for k, n in counts.items() if n} == expected
