@@ -1,16 +1,14 @@
-"""Find repeated passages with a sparse suffix array.
-
-A full suffix array sorts the suffix at every word. Here only suffixes at
-minimisers are kept: words at which the hash of the next `GRAM` words is the
-least among its neighbours. The choice depends on the content alone, so any two
-copies of a passage of `least` words keep a suffix at the same place of it.
-Suffixes that start alike are sorted; neighbours in the sorted order are
-compared and their match is extended to both sides.
-
-Every suffix also meets the earliest document that has its first words, so a
-passage is found however many documents share it. Only where more than
-2 * `REACH` suffixes start alike can an interval end a few words early: if the one
-document that agrees a little further is not among those compared.
+"""Find repeated passages by the word windows around shared minimisers.
+
+A passage of `least` words is repeated if a document with a smaller id holds the
+same words. Hashing every such window of the corpus would tell, but most
+windows are unique. So each window is first represented by its minimiser: among
+the runs of `GRAM` words in it, the one with the least hash. The choice depends on
+the window's words alone, so two copies of a window have the same minimiser, and
+neighbouring windows mostly share one. Only windows whose minimiser occurs in
+several documents are hashed as a whole, and each is compared with the least id
+that has its hash. No documents are paired, so the result is exact however many
+of them share a run of words.
 """
 
 from __future__ import annotations
@@ -26,14 +24,11 @@ from pyspark.sql import functions as F
 from gridlock.llm import textblocks as tb
 
 GRAM = 8
-#: Neighbours on either side, in either order, that a suffix is compared with; smaller groups are compared in full.
-REACH = 6
-GROUP_CHUNK = 4096
-SUFFIXES_PER_BUCKET = 8192
+WINDOWS_PER_BUCKET = 1 << 20
 
-POSTS = "id long, gram long, at long"
-SUFFIXES = "id long, gram long, df long, first long, at long, words binary"
-MATCHES = "id long, start long, stop long"
+POSTS = "id long, gram long, start long, n long"
+WINDOWS = "id long, start long, window long"
+SPANS = "id long, n_repeated long, repeated array<struct<start:long,stop:long>>"
 
 
 def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 50) -> DataFrame:
@@ -47,27 +42,20 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     posts = texts.where("id is not null").mapInArrow(_minimisers(least), POSTS)
-    shared = posts.groupBy("gram").agg(F.count("*").alias("df"), F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    wanted = posts.join(shared, "gram").groupBy("id").agg(F.collect_list(F.struct("at", "gram", "df", "first")).alias("posts"))
-    met = texts.join(wanted, "id").mapInArrow(_suffixes(least), SUFFIXES)
-    # A group too large for one task is split; the document that holds the passage first goes to every part.
-    parts = F.ceil(F.col("df") / GROUP_CHUNK)
-    part = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts)))
-    dealt = met.withColumn("part", F.explode(part)).withColumn("group", F.xxhash64("gram", "part"))
+    windows = texts.join(_in_several(posts, "gram").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("posts")), "id").mapInArrow(_windows(least), WINDOWS)
+    repeats = _in_several(windows, "window").where("id > first").select("id", "start")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = tb.power_of_two(size / 6 / 20 / SUFFIXES_PER_BUCKET, 16)
-    matches = dealt.withColumn("bucket", F.pmod("group", F.lit(buckets))).groupBy("bucket").applyInArrow(_compare_neighbours(least), MATCHES)
-    spans = matches.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    buckets = tb.power_of_two(size / 6 / WINDOWS_PER_BUCKET, 16)
+    spans = repeats.groupBy(F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")).applyInArrow(_merge(least), SPANS)
     counted = texts.mapInArrow(_count, "id long, n_words long").groupBy("id").agg(F.max("n_words").alias("n_words"))
-    out = counted.join(spans, "id", "left")
-    merged = F.aggregate(
-        F.coalesce("spans", F.array().cast("array<struct<start:long,stop:long>>")),
-        F.array().cast("array<struct<start:long,stop:long>>"),
-        lambda done, x: F.when((F.size(done) > 0) & (F.element_at(done, -1)["stop"] >= x["start"]), F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["stop"], x["stop"]).alias("stop"))))).otherwise(F.concat(done, F.array(x))),
-    )
-    out = out.select("id", "n_words", merged.alias("repeated"))
-    covered = F.aggregate("repeated", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
-    return out.select("id", "n_words", covered.alias("n_repeated"), "repeated")
+    none = F.array().cast("array<struct<start:long,stop:long>>")
+    return counted.join(spans, "id", "left").select("id", "n_words", F.coalesce("n_repeated", F.lit(0).cast("long")).alias("n_repeated"), F.coalesce("repeated", none).alias("repeated"))
+
+
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs under more than one id, with the least of these as `first`."""
+    ids = rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return rows.join(ids.where("first < last").drop("last"), key)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,84 +65,70 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def minimisers(grams: np.ndarray, span: int) -> np.ndarray:
-    """Positions that hold the least value (the first of equals) of some `span` neighbouring ones."""
+    """For each `span` neighbouring values the position of the least one (the first of equals)."""
     if len(grams) < span:
         return np.empty(0, np.int64)
-    found = [np.argmin(np.lib.stride_tricks.sliding_window_view(grams[a : a + 65536 + span - 1], span), axis=1) + np.arange(a, min(a + 65536, len(grams) - span + 1)) for a in range(0, len(grams) - span + 1, 65536)]
-    return np.unique(np.concatenate(found))
+    return np.concatenate([np.argmin(np.lib.stride_tricks.sliding_window_view(grams[a : a + 65536 + span - 1], span), axis=1) + np.arange(a, min(a + 65536, len(grams) - span + 1)) for a in range(0, len(grams) - span + 1, 65536)])
 
 
 def _minimisers(least: int):
+    """Each minimiser of a text, with the first of the neighbouring windows that it represents and their number."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.empty(0, np.int64)
         for batch in batches:
             for part in tb.slices(batch, "text"):
                 words = tb.words_of(part.column("text"))
                 grams, at = tb.windows_of(words, GRAM)
                 cuts, ids = np.searchsorted(at, words.first), part.column("id").to_numpy()
                 found = [minimisers(grams[a:b], least - GRAM + 1) + a for a, b in zip(cuts, cuts[1:])]
-                rows = np.concatenate(found) if found else np.empty(0, np.int64)
-                owner = tb.owners(words.first)[at[rows]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array(grams[rows].view(np.int64)), pa.array(at[rows] - words.first[owner])], names=["id", "gram", "at"])
+                chosen = np.concatenate([none, *found])
+                window = np.concatenate([none, *(np.arange(len(f)) + a for f, a in zip(found, cuts))])
+                runs = np.flatnonzero(np.diff(chosen, prepend=-1))
+                start = at[window[runs]]
+                owner = tb.owners(words.first)[start]
+                columns = ids[owner], grams[chosen[runs]].view(np.int64), start - words.first[owner], np.diff(np.append(runs, len(chosen)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "gram", "start", "n"])
 
     return run
 
 
-def _suffixes(least: int):
-    """Around each wanted word `least` hashed words before it and as many from it on; 0 beyond the text."""
+def _windows(least: int):
+    """Hash the windows of `least` words that the posts of a text name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in tb.slices(batch, "text", 1 << 19):
+            for part in tb.slices(batch, "text"):
                 words, posts = tb.words_of(part.column("text")), part.column("posts")
-                fields = dict(zip(("at", "gram", "df", "first"), (posts.flatten().field(k) for k in range(4))))
+                hashes, at = tb.windows_of(words, least)
                 owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(posts).to_numpy())
-                short = (words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                centre = fields["at"].to_numpy() + words.first[owner]
-                fits = centre < words.first[owner + 1]
-                for a in range(0, len(owner), 20_000):
-                    rows = np.flatnonzero(fits[a : a + 20_000]) + a
-                    around = centre[rows, None] + np.arange(-least, least)
-                    inside = (around >= words.first[owner[rows], None]) & (around < words.first[owner[rows] + 1, None])
-                    context = np.where(inside, short[np.clip(around, 0, len(short) - 1)], np.uint32(0))
-                    packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer((np.arange(len(rows) + 1) * 8 * least).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(context))])
-                    keep = pa.array(rows)
-                    yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner[rows])), *(fields[c].take(keep) for c in ("gram", "df", "first", "at")), packed], names=["id", "gram", "df", "first", "at", "words"])
+                start, n = (posts.flatten().field(k).to_numpy() for k in range(2))
+                end = words.first[owner + 1]  # another row of the same id may be longer
+                begins, ends = np.minimum(words.first[owner] + start, end), np.minimum(words.first[owner] + start + n, end)
+                size = len(words.hashes) + 1
+                wanted = np.cumsum(np.bincount(begins, minlength=size) - np.bincount(ends, minlength=size)) > 0
+                keep = wanted[at]
+                hashes, at = hashes[keep], at[keep]
+                text = tb.owners(words.first)[at]
+                columns = part.column("id").to_numpy()[text], at - words.first[text], hashes.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "window"])
 
     return run
 
 
-def _compare_neighbours(least: int):
-    def match(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many words before and from the kept word on are equal."""
-        same = (a == b) & (a != 0)
-        return np.logical_and.accumulate(same[:, :least][:, ::-1], axis=1).sum(axis=1), np.logical_and.accumulate(same[:, least:], axis=1).sum(axis=1)
+def _merge(least: int):
+    """Join windows of `least` words that overlap or touch to intervals, for each document."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, at = table.column("id").to_numpy(), table.column("at").to_numpy()
-        words = np.frombuffer(b"".join(table.column("words").to_pylist()), np.uint32).reshape(-1, 2 * least)
-        groups = table.column("group").to_numpy()
-        right = np.ascontiguousarray(words[:, least:].astype(">u4")).view(f"V{4 * least}").ravel()
-        left = np.ascontiguousarray(words[:, :least][:, ::-1].astype(">u4")).view(f"V{4 * least}").ravel()
-        out = []
-
-        def compare(a: np.ndarray, b: np.ndarray) -> None:
-            later = ids[a] != ids[b]
-            a, b = a[later], b[later]
-            a, b = np.where(ids[a] > ids[b], a, b), np.where(ids[a] > ids[b], b, a)
-            before, after = match(words[a], words[b])
-            hit = before + after >= least
-            out.append((ids[a[hit]], at[a[hit]] - before[hit], at[a[hit]] + after[hit]))
-
-        starts = np.lexsort((ids, groups))
-        first = starts[np.searchsorted(groups[starts], groups)]
-        compare(np.arange(len(ids)), first)  # with the earliest document that has the words
-        for keys in (right, left):
-            ranks = np.unique([bytes(k) for k in keys], return_inverse=True)[1]
-            order = np.lexsort((ids, ranks, groups))
-            for step in range(1, min(REACH, len(order) - 1) + 1):
-                near = groups[order[step:]] == groups[order[:-step]]
-                compare(order[step:][near], order[:-step][near])
-        columns = map(np.concatenate, zip(*out))
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "stop"])
+        ids, start = table.column("id").to_numpy(), table.column("start").to_numpy()
+        order = np.lexsort((start, ids))
+        ids, start = ids[order], start[order]
+        other = np.diff(ids, prepend=ids[0] - 1) != 0
+        first = np.flatnonzero(other | (np.diff(start, prepend=start[0]) > least))
+        begins, ends = start[first], start[np.append(first[1:], len(start)) - 1] + least
+        docs = np.flatnonzero(other[first])
+        spans = pa.StructArray.from_arrays([pa.array(begins), pa.array(ends)], names=["start", "stop"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(docs, len(first)), pa.int32()), spans)
+        return pa.table([pa.array(ids[first[docs]]), pa.array(np.add.reduceat(ends - begins, docs)), lists], names=["id", "n_repeated", "repeated"])
 
     return run

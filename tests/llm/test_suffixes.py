@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from gridlock.llm import suffixes
+from gridlock.llm import textblocks as tb
 
 
 def brute(rows, least):
@@ -39,14 +42,28 @@ def test_equals_brute_force(spark):
     assert got == brute(corpus(), 20)
 
 
-def test_split_groups_and_odd_tables(spark, monkeypatch):
-    # Where a group is split, only the words at an interval's edge may depend on which members meet.
-    monkeypatch.setattr(suffixes, "GROUP_CHUNK", 10)
-    docs = spark.createDataFrame(corpus(), "doc_id long, text string")
-    expected = brute(corpus(), 20)
-    for r in suffixes.repeated_spans(docs, least=20).collect():
-        found = [p for s in r.repeated for p in range(s.start, s.stop)]
-        assert set(found) <= set(expected[r.id][2]) and len(found) >= expected[r.id][1] - 3
+def found_in(spark, rows, least):
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    return {r.id: (r.n_words, r.n_repeated, [p for s in r.repeated for p in range(s.start, s.stop)]) for r in suffixes.repeated_spans(docs, least=least).collect()}
+
+
+def leading_run():
+    """Eight words whose hash is so small that they represent nearly every window around them."""
+    runs = [" ".join(f"r{k}x{i}" for i in range(suffixes.GRAM)) for k in range(5000)]
+    return runs[int(tb.windows_of(tb.words_of(pa.array(runs)), suffixes.GRAM)[0].argmin())].split()
+
+
+def test_passages_around_a_very_common_run(spark):
+    """Pairs of documents share a passage, thousands of others and the first document only the run in its middle."""
+    run = leading_run()
+    text = lambda tag: " ".join([f"{tag}a{k}" for k in range(6)] + run + [f"{tag}b{k}" for k in range(6)])
+    rows = [(i, text(f"alone{i}")) for i in range(4500)] + [(5000 + i, text(f"pair{i % 20}")) for i in range(40)]
+    got = found_in(spark, rows, 20)
+    assert got == brute(rows, 20)
+    assert sum(n for _, n, _ in got.values()) == 20 * 20
+
+
+def test_odd_tables(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(None, "a " * 60), (1, "a " * 60), (1, "a " * 60), (2, "a " * 60)], schema)
     assert {r.id: r.n_repeated for r in suffixes.repeated_spans(docs).collect()} == {None: 0, 1: 0, 2: 60}
