@@ -63,6 +63,21 @@ def test_passages_around_a_very_common_run(spark):
     assert sum(n for _, n, _ in got.values()) == 20 * 20
 
 
+def test_passages_among_many_closer_texts(spark):
+    """Two documents share a passage, and many others agree with one of them further to one side, but in too few words."""
+    run, rows = leading_run(), [(0, " ".join(leading_run()))]
+    for g in range(5):
+        say = lambda tag, n: [f"{tag}g{g}n{k}" for k in range(n)]
+        left, right = say("before", 6), say("after", 6)
+        texts = [say("p", 5) + say("u", 3) + left + run + right + say("v", 3) + say("q", 5), say("x", 8) + left + run + right + say("y", 8)]
+        texts += [say(f"c{k}", 9) + run + right + say("v", 3) + say(f"d{k}", 3) for k in range(60)]
+        texts += [say(f"e{k}", 3) + say("u", 3) + left + run + say(f"f{k}", 9) for k in range(60)]
+        rows += [(1000 * g + k + 1, " ".join(t)) for k, t in enumerate(texts)]
+    got = found_in(spark, rows, 20)
+    assert got == brute(rows, 20)
+    assert sum(n for _, n, _ in got.values()) == 5 * 20
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(None, "a " * 60), (1, "a " * 60), (1, "a " * 60), (2, "a " * 60)], schema)
