@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlock.llm import neardup, packing, repeats, toxicity
 from gridlock.llm.queries import table, tokenizer_file
-from gridlock.session import new_run_path
+from gridlock.session import cut_lineage, new_run_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +40,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and assign their pieces to sequences of 2,048 tokens.
 
-    The result says where each piece lies; a loader that reads the documents finds
-    its tokens by `start` and `length`, and can check them by their CRC-32.
+    Each row holds the token `ids` of a piece (little-endian, two bytes each) and
+    their place: `offset` tokens from the start of the sequence `sequence_id`. Places are
+    found without the ids, which join them at the end.
     """
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
-    return packing.pack(pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    tokens = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), width=2).withColumnRenamed("id", "doc_id")
+    pieces = cut_lineage(tokens.withColumn("piece", F.monotonically_increasing_id()))  # document ids may repeat or be missing
+    return packing.pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 STAGES = [

@@ -30,12 +30,12 @@ END_ID = 1
 CLASSES = 256
 
 
-def token_pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text", length: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text", length: int = SEQUENCE, end_id: int = END_ID, width: int = 4) -> DataFrame:
     """Tokenise each text, add `end_id`, and cut the ids at multiples of `length`.
 
     `ranks` is the content of a rank file for byte-pair encoding. Text that spells
-    a special token is ordinary text. Returns one row per piece: `id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned
-    32-bit). Null and empty texts consist of the end id alone.
+    a special token is ordinary text. Returns one row per piece: `id`, `start`, `length`, `doc_tokens` and `ids` (little-endian, unsigned,
+    `width` bytes each; an id that does not fit is an error). Null and empty texts consist of the end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "t
             for part in tb.slices(batch, "text"):
                 rows = []
                 for key, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array([*model.encode_ordinary(text or ""), end_id], "<u4")
+                    ids = np.array([*model.encode_ordinary(text or ""), end_id], f"<u{width}")
                     rows += [(key, a, min(length, len(ids) - a), len(ids), ids[a : a + length].tobytes()) for a in range(0, len(ids), length)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["id", "start", "length", "doc_tokens", "ids"])
 
