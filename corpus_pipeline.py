@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    others = neardup.near_duplicate_groups(docs).where("not kept").select(F.col("id").alias("doc_id"))
+    """Keep one document of each group of near-duplicates, linked from a similarity of 80 % on."""
+    others = neardup.near_duplicate_groups(docs, percent=80).where("not kept").select(F.col("id").alias("doc_id"))
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

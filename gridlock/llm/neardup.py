@@ -5,7 +5,7 @@
    only one of a class goes on.
 2. Inverted join: documents are posted under each (coordinate, value) pair.
    Pairs that only one document has are dropped. Two documents that agree in
-   `MATCHES` coordinates must share one of each other's rarest pairs, so only
+   enough coordinates (`least_matches`) must share one of each other's rarest pairs, so only
    this prefix is posted, and very common values drop out.
 3. Within a posting list the collisions of signatures are counted, skipping
    documents already merged with the one at hand; only a spanning forest of the
@@ -21,6 +21,7 @@ chunks meet in some task, so no list is collected whole and none is cut off.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +35,9 @@ from gridlock.operators.components import connected_components
 from gridlock.session import cut_lineage
 
 SHINGLE = 5
-#: Signatures of documents with a similarity of 0.85 agree in 41 of 48 coordinates on average; fewer than 30 happen about once in 30,000 pairs.
-COORDINATES, MATCHES = 48, 30
+COORDINATES = 48
+#: The share of pairs just similar enough whose signatures may agree in too few coordinates.
+MISS_RATE = 1 / 30_000
 LIST_CHUNK = 4096
 POSTS_PER_BUCKET = 20_000
 SHINGLES_PER_CHUNK = 1 << 20
@@ -61,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     filled = marked.where("n_shingles > 0 and id is not null")
     classes = cut_lineage(filled.groupBy("digest").agg(F.min("id").alias("rep"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n_shingles")))
 
-    candidates = _candidate_pairs(classes)
+    candidates = _candidate_pairs(classes, least_matches(percent))
     links = _confirmed_links(texts, classes, candidates, percent)
     groups = connected_components(_ends(links), links)
 
@@ -71,6 +73,19 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     return out.select("id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates signatures must agree, so that at most `MISS_RATE` of the pairs with a similarity of `percent` % fall short.
+
+    It is 1 at least: pairs of very low similarity may agree nowhere.
+    """
+    p, missed = percent / 100, 0.0
+    for k in range(COORDINATES):
+        missed += math.comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k)
+        if missed > MISS_RATE:
+            return max(1, k)
+    return COORDINATES
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("src", "dst")).alias("node"))
 
@@ -109,17 +124,17 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["id", "n_shingles", "digest", "keys"])
 
 
-def _candidate_pairs(classes: DataFrame) -> DataFrame:
-    """A spanning forest (src, dst) of the documents whose signatures agree in `MATCHES` coordinates."""
+def _candidate_pairs(classes: DataFrame, matches: int) -> DataFrame:
+    """A spanning forest (src, dst) of the documents whose signatures agree in `matches` coordinates."""
     posts = classes.select("rep", F.explode("keys").alias("key"))
     shared = posts.groupBy("key").agg(F.count("*").alias("df")).where("df > 1")
     own = posts.join(shared, "key").groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("df", "key"))).alias("shared"))
     # A document's unshared pairs come first in its order of rarity, so they use up the start of its prefix.
-    prefix = own.where(F.size("shared") >= MATCHES).select("rep", F.expr(f"slice(shared, 1, size(shared) - {MATCHES} + 1)").alias("prefix"))
+    prefix = own.where(F.size("shared") >= matches).select("rep", F.expr(f"slice(shared, 1, size(shared) - {matches} + 1)").alias("prefix"))
     lists = cut_lineage(prefix.join(classes.select("rep", "keys"), "rep").select("rep", "keys", F.explode("prefix").alias("post")).select("rep", "keys", "post.df", "post.key"))
     met = meet(lists, F.col("key"), F.ceil(F.col("df") / LIST_CHUNK), lists.count() / POSTS_PER_BUCKET)
     schema = "src long, dst long"
-    return cut_lineage(met.groupBy("bucket").applyInArrow(_count_collisions, schema).distinct())
+    return cut_lineage(met.groupBy("bucket").applyInArrow(_count_collisions(matches), schema).distinct())
 
 
 def _pairs(reps: np.ndarray, edges: list[tuple[int, int]]) -> pa.Table:
@@ -127,14 +142,17 @@ def _pairs(reps: np.ndarray, edges: list[tuple[int, int]]) -> pa.Table:
     return pa.table([pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], names=["src", "dst"])
 
 
-def _count_collisions(table: pa.Table) -> pa.Table:
-    reps, blocks = blocks_of(table)
-    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-    edges = []
-    for rows in blocks:
-        own = keys[rows]
-        edges += [(rows[i], rows[j]) for i, j in forest(len(rows), lambda i, rest: (own[rest] == own[i]).sum(axis=1) >= MATCHES)]
-    return _pairs(reps, edges)
+def _count_collisions(matches: int):
+    def run(table: pa.Table) -> pa.Table:
+        reps, blocks = blocks_of(table)
+        keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        edges = []
+        for rows in blocks:
+            own = keys[rows]
+            edges += [(rows[i], rows[j]) for i, j in forest(len(rows), lambda i, rest: (own[rest] == own[i]).sum(axis=1) >= matches)]
+        return _pairs(reps, edges)
+
+    return run
 
 
 def _confirmed_links(texts: DataFrame, classes: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:

@@ -66,3 +66,7 @@ def test_missing_ids_repeated_rows_and_empty_tables(spark):
     got = sorted((r.id or 0, r.component_id, r.kept) for r in neardup.near_duplicate_groups(docs).collect())
     assert got == [(0, None, True), (2, 2, True), (4, 2, False), (4, 2, False)]
     assert neardup.near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_matches_needed_follow_the_similarity():
+    assert [neardup.least_matches(p) for p in (100, 85, 80, 0)] == [48, 30, 26, 1]

@@ -17,3 +17,11 @@ def test_sequences_hold_all_tokens(spark, tokenizer_dir):
     assert got == sorted((str(r.id), r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in wanted)
     places = sorted((r.sequence_id, r.offset, r.length) for r in packed)
     assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(places, places[1:]))
+
+
+def test_near_duplicates_link_from_four_fifths(spark):
+    """Two texts share 90 of 110 word shingles (0.82), two others 88 of 112 (0.79)."""
+    words = lambda tag, n: [f"{tag}{k}" for k in range(n)]
+    rows = [(10 * p + k, " ".join(words(f"p{p}w", same) + words(f"p{p}k{k}v", 104 - same))) for p, same in ((1, 94), (2, 92)) for k in range(2)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [10, 20, 21]
