@@ -42,8 +42,9 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     posts = texts.where("id is not null").mapInArrow(_minimisers(least), POSTS)
-    windows = texts.join(_in_several(posts, "gram").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("posts")), "id").mapInArrow(_windows(least), WINDOWS)
-    repeats = _in_several(windows, "window").where("id > first").select("id", "start")
+    shared = posts.groupBy("gram").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("gram")
+    windows = texts.join(posts.join(shared, "gram").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("posts")), "id").mapInArrow(_windows(least), WINDOWS)
+    repeats = windows.repartition("window").sortWithinPartitions("window", "id").mapInArrow(_later, "id long, start long")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = tb.power_of_two(size / 6 / WINDOWS_PER_BUCKET, 16)
     spans = repeats.groupBy(F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")).applyInArrow(_merge(least), SPANS)
@@ -52,12 +53,6 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     return counted.join(spans, "id", "left").select("id", "n_words", F.coalesce("n_repeated", F.lit(0).cast("long")).alias("n_repeated"), F.coalesce("repeated", none).alias("repeated"))
 
 
-def _in_several(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs under more than one id, with the least of these as `first`."""
-    ids = rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return rows.join(ids.where("first < last").drop("last"), key)
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in tb.slices(batch, "text"):
@@ -116,6 +111,21 @@ def _windows(least: int):
     return run
 
 
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of windows in order of hash and id, those that a smaller id has as well."""
+    last = least = None
+    for batch in batches:
+        if batch.num_rows:
+            ids, windows = batch.column("id").to_numpy(), batch.column("window").to_numpy()
+            begins = np.append(0, np.flatnonzero(windows[1:] != windows[:-1]) + 1)
+            first = ids[begins]
+            if windows[0] == last:  # the window began in an earlier batch
+                first[0] = least
+            later = ids > np.repeat(first, np.diff(np.append(begins, len(ids))))
+            last, least = windows[-1], first[-1]
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(later)) for c in ("id", "start")], names=["id", "start"])
+
+
 def _merge(least: int):
     """Join windows of `least` words that overlap or touch to intervals, for each document."""
 

@@ -83,3 +83,11 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a " * 60), (1, "a " * 60), (1, "a " * 60), (2, "a " * 60)], schema)
     assert {r.id: r.n_repeated for r in suffixes.repeated_spans(docs).collect()} == {None: 0, 1: 0, 2: 60}
     assert suffixes.repeated_spans(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_window_may_span_batches():
+    rows = [(1, 0, 5), (2, 3, 5), (2, 4, 5), (3, 1, 5), (3, 2, 6), (3, 9, 6), (4, 7, 6)]
+    for size in (1, 2, 3, 7):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[a : a + size])], names=["id", "start", "window"]) for a in range(0, len(rows), size)]
+        got = [tuple(r.values()) for b in suffixes._later(iter(batches)) for r in b.to_pylist()]
+        assert got == [(2, 3), (2, 4), (3, 1), (4, 7)]
