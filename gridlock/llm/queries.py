@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlock.llm import bytepairs, language, neardup, packing, repeats, suffixes, toxicity, vectors, webarchive
+from gridlock.llm import bytepairs, language, neardup, packing, repeats, suffixes, toxicity, vectors, webarchive, whitening
 from gridlock.session import new_run_path
 
 
@@ -92,3 +92,23 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
 def shared_passages(spark: SparkSession, source: str) -> DataFrame:
     """Passages of 50 words or more of each document that an earlier document holds as well."""
     return suffixes.repeated_spans(table(spark, source, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def whitened_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Up to eight uncorrelated components of each embedding, in steps of 1/1024, with the quality of the fit.
+
+    `deviation` is exact; it is null where it outgrows a long, which takes many millions of vectors.
+    """
+    whole = vectors.usable(table(spark, source, "embeddings"), "vec_id", "embedding")  # floor() would turn NaN into a number
+    steps = F.transform("vector", lambda x: F.try_add(F.floor(x * 1024), F.lit(100_000)))  # tried, as filters may run in any order
+    rows = whole.select(F.col("id").alias("vec_id"), steps.alias("embedding"))
+    model = whitening.fit(rows)
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    away = F.zip_with(F.col("vector").cast("array<long>"), sums, lambda x, s: (x * model.count - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
+    out = whitening.apply(rows, model).select("id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return out.select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+        "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.error).alias("identity_error"),
+    )
