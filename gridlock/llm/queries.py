@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlock.llm import bytepairs, language, neardup, packing, repeats, suffixes, toxicity, vectors, webarchive, whitening
+from gridlock.llm import bytepairs, decontamination, language, neardup, packing, repeats, suffixes, toxicity, vectors, webarchive, whitening
 from gridlock.session import new_run_path
 
 
@@ -112,3 +112,12 @@ def whitened_vectors(spark: SparkSession, source: str) -> DataFrame:
         F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
         "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.error).alias("identity_error"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Words of each document that repeat ten words in a row of a benchmark item, and the items they come from."""
+    found = decontamination.remove_test_items(table(spark, source, "documents"), table(spark, source, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
