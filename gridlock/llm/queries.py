@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlock.llm import bytepairs, decontamination, language, neardup, packing, repeats, suffixes, toxicity, vectors, webarchive, whitening
+from gridlock.llm import alignment, bytepairs, decontamination, language, neardup, packing, repeats, suffixes, toxicity, vectors, webarchive, whitening
 from gridlock.session import new_run_path
 
 
@@ -121,3 +121,13 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
     )
+
+
+def aligned_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Each document under a byte-pair and a sentencepiece tokenizer, with how their tokens match."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        found = alignment.align_tokens(table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), file.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
