@@ -62,3 +62,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, for loops of many rounds: files have a known size, whereas size estimates of joins multiply from round to round."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -50,3 +50,63 @@ def dbscan_labels(ids, lat, lon, eps_m, min_samples):
             if labs:
                 out[i] = min(labs)
     return out
+
+
+def hdbscan_labels(ids, lat, lon, min_cluster_size, min_samples):
+    """Variable-density clusters by their definition: cut the full distance matrix at each distance, from the longest down."""
+    ids, n = np.asarray(ids), len(ids)
+    away = haversine_matrix(lat, lon, lat, lon)
+    away[np.equal.outer(lat, lat) & np.equal.outer(lon, lon)] = 0.0
+    if n < min_samples:
+        return np.full(n, -1)
+    core = np.sort(away, axis=1)[:, min_samples - 1]
+    reach = np.maximum(np.maximum(away, core[:, None]), core)
+
+    def parts(rows, limit):
+        """Groups of rows linked by distances below `limit`."""
+        rest, out = set(rows), []
+        while rest:
+            stack = [rest.pop()]
+            group = list(stack)
+            while stack:
+                near = [j for j in rest if reach[stack[-1], j] < limit]
+                stack.pop()
+                stack += near
+                group += near
+                rest -= set(near)
+            out.append(sorted(group))
+        return out
+
+    def longest(rows):
+        """The longest edge of the group's spanning tree: the distance at which it first falls apart."""
+        best, seen = reach[rows[0]][rows].copy(), np.zeros(len(rows), bool)
+        seen[0], top = True, 0.0
+        for _ in range(len(rows) - 1):
+            best[seen] = np.inf
+            k = int(best.argmin())
+            top = max(top, best[k])
+            seen[k] = True
+            best = np.minimum(best, reach[rows[k]][rows])
+        return top
+
+    def solve(rows, birth, root=False):
+        """The most stability in this cluster, and the clusters that reach it; the root is none itself."""
+        born, stability, left = 1 / birth if birth else np.inf, 0.0, rows
+        while True:
+            limit = longest(left)
+            density = 1 / limit if limit else np.inf
+            large = [p for p in parts(left, limit) if len(p) >= min_cluster_size] if limit else []
+            if len(large) != 1:
+                stability += len(left) * (density - born) if born < np.inf else 0.0
+                inner = [solve(p, limit) for p in large]
+                total = sum(value for value, _ in inner)
+                if stability >= total and not root:
+                    return stability, [rows]
+                return total, [c for _, clusters in inner for c in clusters]
+            stability += (len(left) - len(large[0])) * (density - born)
+            left = large[0]
+
+    labels = np.full(n, -1)
+    for rows in solve(list(range(n)), np.inf, root=True)[1] if n >= min_cluster_size else []:
+        labels[rows] = ids[rows].min()
+    return labels
