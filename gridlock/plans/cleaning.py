@@ -54,12 +54,12 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc(column)).limit(k).select(F.col(column).alias("_top_value"))
 
 
-def bucket_rare(df: DataFrame, column: str, k: int, other: str, unknown: str) -> DataFrame:
-    """Keep the k commonest known values; other known values become `other`, missing `unknown`.
+def bucket_rare(df: DataFrame, column: str, k: int, other: str, unknown: str, common_in: DataFrame | None = None) -> DataFrame:
+    """Keep the k commonest known values (of `common_in`, if given); other known values become `other`, missing `unknown`.
 
     The top list has at most k rows, so it is broadcast.
     """
-    top = top_values(df, column, k)
+    top = top_values(df if common_in is None else common_in, column, k)
     joined = df.join(F.broadcast(top), df[column] == top["_top_value"], "left")
     value = (
         F.when(is_missing(df[column]), F.lit(unknown))

@@ -45,12 +45,13 @@ def clearance_survival(spark: SparkSession, source: str, as_of: str | None = Non
     """
     prepare(spark)
     timed = clearance_minutes(with_times(read_incidents(spark, source))).withColumn("event_cause", cat.collapse_cause("event_cause"))
-    now = timed.agg(F.max("start_ts") if as_of is None else F.max(parse_utc(F.lit(as_of)))).first()[0]
-    cleared = F.col("clearance_minutes").isNotNull() & (F.coalesce("closed_ts", "resolved_ts") <= F.lit(now))
-    seen = timed.where((F.col("start_ts") <= F.lit(now)) & (F.col("clearance_minutes").isNotNull() | (F.col("status") == "active")))
+    last = timed.agg(F.unix_micros(F.max("start_ts") if as_of is None else F.max(parse_utc(F.lit(as_of))))).first()[0]
+    now = F.timestamp_micros(F.lit(last).cast("long"))
+    cleared = F.col("clearance_minutes").isNotNull() & (F.coalesce("closed_ts", "resolved_ts") <= now)
+    seen = timed.where((F.col("start_ts") <= now) & (F.col("clearance_minutes").isNotNull() | (F.col("status") == "active")))
     rows = seen.select(
         "event_cause", F.coalesce(F.concat(F.lit("="), "event_cause"), F.lit("")).alias("_key"), cleared.alias("_cleared"),
-        F.when(cleared, F.col("clearance_minutes")).otherwise(minutes_between("start_ts", F.lit(now))).alias("_minutes"),
+        F.when(cleared, F.col("clearance_minutes")).otherwise(minutes_between("start_ts", now)).alias("_minutes"),
     )
     curve = survival_curve(rows, "_key", "_minutes", "_cleared")
     reached = [F.min(F.when(F.col("done") >= share - TOLERANCE, F.col("_minutes"))).alias(name) for name, share in QUARTILES.items()]
