@@ -1,114 +1,168 @@
-"""Radius counts through grid cells instead of a nested loop.
+"""Count earlier points within some radii of others, without comparing all pairs.
 
 Points are bucketed into square cells whose side is the largest radius, so
-every neighbour within that radius lies in the same or an adjacent cell.
-Self counts (earlier incidents near each incident) run as bounded blocks of
-(cell, chunk) x (neighbour cell, chunk) counted by a vectorised kernel;
-counts against another table (requests against history) use an equi-join on
-the cell with the exact tests on the joined candidates, aggregated straight
-off the join.
+every neighbour within it lies in the same or an adjacent cell. Cells are cut
+into bounded chunks, and each pair of chunks is counted by a kernel:
+
+* The candidates lie in time order, and the earlier ones of any query make up a
+  few runs of 1,024, 2,048, 4,096 ... candidates, in all of which time plays no part.
+* A large run is held as a tree of boxes. A box wholly inside the circle is
+  counted as one, a box wholly outside is skipped, and only points of small boxes on
+  the edge are tested one by one. Many points at one place form boxes without extent.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlock.functions.geo import KM_PER_DEGREE, planar_distance
+from gridlock.functions.geo import KM_PER_DEGREE
 from gridlock.operators.blocks import chunked, cogroup_blocks
 
-# Half of the 8-neighbourhood: with the cell itself this visits each unordered cell pair once.
-FORWARD_OFFSETS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-ALL_OFFSETS = tuple((dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1))
-
-
-def _cells(df: DataFrame, side: float) -> DataFrame:
-    return df.withColumns(
-        {
-            "_cx": F.floor(F.col("lat") / F.lit(side)).cast("long"),
-            "_cy": F.floor(F.col("lon") / F.lit(side)).cast("long"),
-        }
-    )
-
-
-def _explode_offsets(df: DataFrame, offsets) -> DataFrame:
-    arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
-    return (
-        df.withColumn("_o", F.explode(arr))
-        .withColumn("_cx", F.col("_cx") + F.col("_o.dx"))
-        .withColumn("_cy", F.col("_cy") + F.col("_o.dy"))
-        .withColumn("_same", (F.col("_o.dx") == 0) & (F.col("_o.dy") == 0))
-        .drop("_o")
-    )
-
-
-def _count_kernel(radii_deg: list[float], strict_time: bool):
-    """Counts, per query row, candidates earlier in order and within each radius (NumPy, chunked)."""
-    import numpy as np
-    import pandas as pd
-
-    names = [f"n{i}" for i in range(len(radii_deg))]
-
-    def kernel(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty:
-            return pd.DataFrame({"id": pd.Series([], dtype="int64"), **{n: pd.Series([], dtype="int64") for n in names}})
-        out = np.zeros((len(q), len(radii_deg)), dtype=np.int64)
-        if not c.empty:
-            c_lat, c_lon = c["lat"].to_numpy(), c["lon"].to_numpy()
-            c_t, c_id = c["t"].to_numpy(), c["id"].to_numpy()
-            q_lat, q_lon, q_t, q_id = q["lat"].to_numpy(), q["lon"].to_numpy(), q["t"].to_numpy(), q["id"].to_numpy()
-            step = max(1, 4_000_000 // max(len(c), 1))
-            for s in range(0, len(q), step):
-                e = s + step
-                dlat = q_lat[s:e, None] - c_lat[None, :]
-                dlon = q_lon[s:e, None] - c_lon[None, :]
-                d = np.sqrt(dlat * dlat + dlon * dlon)
-                earlier = c_t[None, :] < q_t[s:e, None]
-                if not strict_time:
-                    earlier |= (c_t[None, :] == q_t[s:e, None]) & (c_id[None, :] < q_id[s:e, None])
-                for k, r in enumerate(radii_deg):
-                    out[s:e, k] = np.count_nonzero(earlier & (d <= r), axis=1)
-        res = pd.DataFrame(out, columns=names)
-        res.insert(0, "id", q["id"].to_numpy())
-        return res
+CHUNK = 131_072
+#: Earlier candidates that are compared directly.
+RUN = 1024
+LEAF = 16
+#: Runs from this size on are held as a tree, which pays off for larger ones only.
+TREE = 16_384
+PAIRS_AT_ONCE = 2_000_000
+
+
+class Boxes:
+    """Points in groups of neighbours, and their bounding boxes level by level up to one box."""
+
+    def __init__(self, lat: np.ndarray, lon: np.ndarray):
+        spread = np.zeros(len(lat), np.uint64)
+        for axis, values in enumerate((lat, lon)):
+            steps = ((values - values.min()) / (np.ptp(values) or 1.0) * 65_535).astype(np.uint64)
+            for bit in range(16):
+                spread |= (steps >> np.uint64(bit) & np.uint64(1)) << np.uint64(2 * bit + axis)
+        order = np.argsort(spread)
+        leaves = 1 << max(0, -(-len(lat) // LEAF) - 1).bit_length()
+        fill = leaves * LEAF - len(lat)
+        self.points = [np.append(values[order], np.full(fill, np.nan)).reshape(leaves, LEAF) for values in (lat, lon)]
+        held = ~np.isnan(self.points[0])
+        low = [np.where(held, p, np.inf).min(axis=1) for p in self.points]
+        high = [np.where(held, p, -np.inf).max(axis=1) for p in self.points]
+        self.levels = [(held.sum(axis=1), *low, *high)]
+        while len(self.levels[-1][0]) > 1:
+            n, *low_high = self.levels[-1]
+            pair = [values.reshape(-1, 2) for values in low_high]
+            self.levels.append((n.reshape(-1, 2).sum(axis=1), pair[0].min(axis=1), pair[1].min(axis=1), pair[2].max(axis=1), pair[3].max(axis=1)))
+
+    def count(self, lat: np.ndarray, lon: np.ndarray, radius: float) -> np.ndarray:
+        """Points within `radius` of each query."""
+        out = np.zeros(len(lat), np.int64)
+        query, box = np.arange(len(lat)), np.zeros(len(lat), np.int64)
+        for level in reversed(range(len(self.levels))):
+            n, south, west, north, east = (values[box] for values in self.levels[level])
+            up, right = lat[query], lon[query]
+            near = np.hypot(np.maximum(np.maximum(south - up, up - north), 0), np.maximum(np.maximum(west - right, right - east), 0))
+            far = np.hypot(np.maximum(up - south, north - up), np.maximum(right - west, east - right))
+            inside = (far < radius * (1 - 1e-9)) & (n > 0)  # closer calls are left to the points
+            np.add.at(out, query[inside], n[inside])
+            open_ = ~inside & (near <= radius * (1 + 1e-9)) & (n > 0)
+            query, box = query[open_], box[open_]
+            if level:
+                query, box = np.repeat(query, 2), (box[:, None] * 2 + (0, 1)).ravel()
+        for at in range(0, len(query), PAIRS_AT_ONCE // LEAF):
+            some, leaf = query[at : at + PAIRS_AT_ONCE // LEAF], box[at : at + PAIRS_AT_ONCE // LEAF]
+            away = _away(lat[some][:, None], lon[some][:, None], self.points[0][leaf], self.points[1][leaf])
+            np.add.at(out, some, np.count_nonzero(away <= radius, axis=1))
+        return out
+
+
+def _away(lat_a, lon_a, lat_b, lon_b):
+    up, right = lat_a - lat_b, lon_a - lon_b
+    return np.sqrt(up * up + right * right)
+
+
+def count_before(lat: np.ndarray, lon: np.ndarray, first: np.ndarray, c_lat: np.ndarray, c_lon: np.ndarray, radii: list[float], tree: int = TREE) -> np.ndarray:
+    """For each query, how many of the first `first` candidates lie within each radius (degrees)."""
+    out = np.zeros((len(lat), len(radii)), np.int64)
+
+    def add(queries: np.ndarray, lo: int, hi: int, limit: np.ndarray | None = None) -> None:
+        if limit is None and hi - lo >= tree:
+            boxes = Boxes(c_lat[lo:hi], c_lon[lo:hi])
+            for at in range(0, len(queries), 2048):
+                some = queries[at : at + 2048]
+                for k, radius in enumerate(radii):
+                    out[some, k] += boxes.count(lat[some], lon[some], radius)
+            return
+        step = max(1, PAIRS_AT_ONCE // (hi - lo))
+        for at in range(0, len(queries), step):
+            some = queries[at : at + step]
+            away = _away(lat[some][:, None], lon[some][:, None], c_lat[lo:hi], c_lon[lo:hi])
+            if limit is not None:
+                away[np.arange(lo, hi) >= limit[at : at + step, None]] = np.inf
+            for k, radius in enumerate(radii):
+                out[some, k] += np.count_nonzero(away <= radius, axis=1)
+
+    def by_run(number: np.ndarray, wanted: np.ndarray):
+        queries = np.flatnonzero(wanted)
+        queries = queries[np.argsort(number[queries], kind="stable")]
+        for same in np.split(queries, np.flatnonzero(np.diff(number[queries])) + 1):
+            if len(same):
+                yield int(number[same[0]]), same
+
+    for number, same in by_run(first // RUN, first % RUN > 0):
+        add(same, number * RUN, min(len(c_lat), (number + 1) * RUN), first[same])
+    size = RUN
+    while size <= len(c_lat):
+        number = first // size
+        for odd, same in by_run(number, number % 2 == 1):
+            add(same, (odd - 1) * size, odd * size)
+        size *= 2
+    return out
+
+
+def _count_kernel(radii: list[float]):
+    """Sort both sides by (t, tie); a candidate counts for a query when it comes strictly before it."""
+    names = [f"n{i}" for i in range(len(radii))]
+
+    def kernel(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or others.empty:
+            return pd.DataFrame({name: pd.Series([], dtype="int64") for name in ["id", *names]})
+        t, tie = (np.concatenate([queries[c].to_numpy(), others[c].to_numpy()]) for c in ("t", "tie"))
+        is_other = np.arange(len(t)) >= len(queries)
+        order = np.lexsort((is_other, tie, t))
+        first = np.empty(len(t), np.int64)
+        first[order] = np.cumsum(is_other[order])
+        others = others.iloc[order[is_other[order]] - len(queries)]
+        counts = count_before(queries["lat"].to_numpy(), queries["lon"].to_numpy(), first[: len(queries)], others["lat"].to_numpy(), others["lon"].to_numpy(), radii)
+        return pd.DataFrame({"id": queries["id"].to_numpy()} | dict(zip(names, counts.T)))
 
     return kernel
 
 
-def earlier_neighbour_counts(points: DataFrame, radii_km: dict[str, float], chunk: int = 2048) -> DataFrame:
+def _counts(queries: DataFrame, others: DataFrame, radii_km: dict[str, float]) -> DataFrame:
+    """(id, <name>...) summed over all pairs of chunks; both sides hold id, t, tie, lat, lon."""
+    radii = [r / KM_PER_DEGREE for r in radii_km.values()]
+    cell = lambda c: F.floor(F.col(c) / F.lit(max(radii))).cast("long")
+    left = chunked(queries.withColumns({"_bx": cell("lat"), "_by": cell("lon")}), CHUNK)
+    right = left if others is queries else chunked(others.withColumns({"_bx": cell("lat"), "_by": cell("lon")}), CHUNK)
+    names = [f"n{i}" for i in range(len(radii))]
+    columns = ["t", "tie", "lat", "lon"]
+    found = cogroup_blocks(left, right, ["id", *columns], columns, _count_kernel(radii), "id long, " + ", ".join(f"{n} long" for n in names))
+    return found.groupBy("id").agg(*[F.sum(n).cast("long").alias(name) for n, name in zip(names, radii_km)])
+
+
+def earlier_neighbour_counts(points: DataFrame, radii_km: dict[str, float]) -> DataFrame:
     """For each point, the number of points earlier in (t, id) order within each radius.
 
     `points` has columns id, t (long), lat, lon, all non-null. Distance is
-    planar in degrees; within r km means distance <= r / 111. Blocks are grid
-    cells of the largest radius, cut into chunks (see `gridlock.operators.blocks`);
-    each (chunk, neighbour chunk) pair is counted by a small NumPy kernel and the
-    partial counts are summed per point. Returns (id, <name>...) for every point.
+    planar in degrees; within r km means distance <= r / 111. Returns (id, <name>...) for every point.
     """
-    radii = list(radii_km.items())
-    max_deg = max(r for _, r in radii) / KM_PER_DEGREE
-    base = _cells(points.select("id", "t", "lat", "lon"), max_deg).withColumnRenamed("_cx", "_bx").withColumnRenamed("_cy", "_by")
-    pts = chunked(base, chunk)
-    names = [f"n{i}" for i in range(len(radii))]
-    schema = "id long, " + ", ".join(f"{n} long" for n in names)
-    kernel = _count_kernel([r / KM_PER_DEGREE for _, r in radii], strict_time=False)
-    cols = ["id", "t", "lat", "lon"]
-    partial = cogroup_blocks(pts, pts, cols, cols, kernel, schema)
-    return partial.groupBy("id").agg(*[F.sum(n).cast("long").alias(name) for n, (name, _) in zip(names, radii)])
+    rows = points.select("id", "t", F.col("id").alias("tie"), "lat", "lon")
+    return _counts(rows, rows, radii_km)
 
 
 def neighbour_counts_before(probes: DataFrame, history: DataFrame, radii_km: dict[str, float]) -> DataFrame:
     """For each probe (pid, t, lat, lon), history points (t, lat, lon) strictly before t within each radius.
 
-    Returns (pid, <name>...) for probes with at least one such neighbour.
+    Returns (pid, <name>...); probes without history near them may be absent.
     """
-    max_deg = max(radii_km.values()) / KM_PER_DEGREE
-    p = _explode_offsets(_cells(probes.select("pid", "t", "lat", "lon"), max_deg), ALL_OFFSETS).select(
-        "pid", F.col("t").alias("p_t"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "_cx", "_cy"
-    )
-    h = _cells(history.select("t", "lat", "lon"), max_deg).select(
-        F.col("t").alias("h_t"), F.col("lat").alias("h_lat"), F.col("lon").alias("h_lon"), "_cx", "_cy"
-    )
-    d = planar_distance(F.col("p_lat"), F.col("p_lon"), F.col("h_lat"), F.col("h_lon"))
-    pairs = p.join(h, ["_cx", "_cy"]).where(F.col("h_t") < F.col("p_t")).withColumn("_d", d).where(F.col("_d") <= F.lit(max_deg))
-    aggs = [F.count_if(F.col("_d") <= F.lit(r / KM_PER_DEGREE)).alias(name) for name, r in radii_km.items()]
-    return pairs.groupBy("pid").agg(*aggs)
+    rows = lambda df, id: df.select(id.alias("id"), F.unix_micros("t").alias("t"), F.lit(0).cast("long").alias("tie"), "lat", "lon")
+    return _counts(rows(probes, F.col("pid")), rows(history, F.monotonically_increasing_id()), radii_km).withColumnRenamed("id", "pid")
