@@ -148,7 +148,7 @@ def test_nearest_target_matches_brute_force(spark):
     probes = [(j, rng.uniform(-1, 2), rng.uniform(-1, 2)) for j in range(60)] + [(99, 0.5, 0.5)]
     t = spark.createDataFrame(targets, "lat double, lon double, rank int, tid long")
     p = spark.createDataFrame(probes, "pid long, lat double, lon double")
-    got = {r.pid: r.tid for r in nearest_target(p, t, ["rank", "tid"], ["tid"], start_side=0.01).collect()}
+    got = {r.pid: r.tid for r in nearest_target(p, t, ["rank", "tid"], ["tid"]).collect()}
     for pid, la, lo in probes:
         best = min(targets, key=lambda x: (math.sqrt((la - x[0]) ** 2 + (lo - x[1]) ** 2), x[2], x[3]))
         assert got[pid] == best[3]
@@ -197,3 +197,17 @@ def test_overlap_counts_equal_brute_force(spark, partitions):
         pair = (r.key, *sorted((r.open, r.started)))
         counts[pair] = counts.get(pair, 0) + r.n
     assert {k: n for k, n in counts.items() if n} == expected
+
+
+def test_a_far_probe_meets_few_targets(spark):
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    places = [(i, float(a), float(b)) for i, (a, b) in enumerate(rnd.normal((12.97, 77.6), 0.05, (3000, 2)))]
+    places += [(5000 - i, 12.9, 77.55) for i in range(1000)] + [(6000, -89.9, 179.9), (6001, 0.0, 0.0)]
+    probes = [(0, 0.0, 77.6), (1, 0.0, 77.6), (2, 12.97, 77.6), (3, 90.0, -180.0), (4, -90.0, 180.0), (5, 12.9, 77.55), (6, 0.0, 38.8)]
+    p = spark.createDataFrame(probes, "pid long, lat double, lon double")
+    t = spark.createDataFrame(places, "tid long, lat double, lon double")
+    got = {r.pid: (r.tid, r._dist) for r in nearest_target(p, t, ["tid"], ["tid"]).collect()}
+    for pid, lat, lon in probes:
+        assert got[pid][::-1] == min((((lat - b) ** 2 + (lon - c) ** 2) ** 0.5, i) for i, b, c in places)
