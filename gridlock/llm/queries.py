@@ -106,7 +106,8 @@ def whitened_vectors(spark: SparkSession, source: str) -> DataFrame:
     sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
     away = F.zip_with(F.col("vector").cast("array<long>"), sums, lambda x, s: (x * model.count - s).cast("decimal(19,0)"))
     deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
-    out = whitening.apply(rows, model).select("id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    out = whitening.apply(rows, model).select("id", deviation.try_cast("long").alias("deviation"), "whitened")
+    out = out.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))  # apart, so that each deviation is found once
     explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
     return out.select(
         F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
