@@ -130,7 +130,8 @@ def _compare(cosine: float):
 
 CANDIDATES_PER_BLOCK = 32_768
 QUERIES_PER_BLOCK = 4096
-LEAF = 48
+#: Points of a node that are compared at once; one matrix product for many is faster than finer nodes.
+LEAF = 4096
 FANOUT = 16
 
 
@@ -162,7 +163,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, id: str = "ve
 
 
 class Node:
-    """Points around a centre, none farther from it than `radius`."""
+    """Points around a centre, none farther from it than `radius`.
+
+    Unlike in a textbook cover tree, the centre is the mean of the points and each
+    node has its own radius, which is smaller than the fixed radius of a level.
+    """
 
     def __init__(self, points: np.ndarray, rows: np.ndarray):
         own = points[rows]
@@ -192,6 +197,7 @@ class Node:
 def top_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the k best (score, id) by inner product; unused places score -inf."""
     scores, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo(np.int64).max)
+    norms = np.linalg.norm(queries, axis=1) * (1 + 1e-9)
     pairs = [(Node(queries, np.arange(len(queries))), Node(points, np.arange(len(points))))]
     while pairs:
         asked, node = pairs.pop()
@@ -203,17 +209,29 @@ def top_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, i
         elif node.children:
             pairs += sorted(((asked, child) for child in node.children), key=lambda p: p[0].bound(p[1]))
         else:
-            new = queries[asked.rows] @ points[node.rows].T
-            new[query_ids[asked.rows][:, None] == ids[node.rows]] = -np.inf
-            better = (new >= scores[asked.rows, -1:]).any(axis=1) & np.isfinite(new).any(axis=1)
-            rows = asked.rows[better]
-            both = np.concatenate([scores[rows], new[better]], axis=1)
-            names = np.concatenate([found[rows], np.broadcast_to(ids[node.rows], (len(rows), len(node.rows)))], axis=1)
-            order = np.lexsort((names, -both), axis=1)[:, :k]
-            scores[rows], found[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+            # One more bound for each query alone, then a single product for those left.
+            centre = queries[asked.rows] @ node.centre
+            rows = asked.rows[centre + norms[asked.rows] * node.radius + 1e-9 * np.abs(centre) >= scores[asked.rows, -1]]
+            new = queries[rows] @ points[node.rows].T
+            new[query_ids[rows][:, None] == ids[node.rows]] = -np.inf
+            i, j = np.nonzero((new >= scores[rows, -1:]) & np.isfinite(new))
+            for i, j in _best_of_each(i, j, new, ids[node.rows], k):
+                row = rows[i]
+                both, names = np.append(scores[row], new[i, j]), np.append(found[row], ids[node.rows[j]])
+                order = np.lexsort((names, -both))[:k]
+                scores[row], found[row] = both[order], names[order]
     return scores, found
 
 
+def _best_of_each(i: np.ndarray, j: np.ndarray, new: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Split hits (row i, column j), which are in order of i, into rows with their k best columns at most."""
+    for hits in np.split(np.arange(len(i)), np.flatnonzero(np.diff(i)) + 1) if len(i) else []:
+        row, columns = int(i[hits[0]]), j[hits]
+        if len(columns) > k:
+            columns = columns[np.lexsort((ids[columns], -new[row, columns]))[:k]]
+        yield row, columns
+
+
 def _search(k: int):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:

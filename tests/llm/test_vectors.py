@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from gridlock.llm import vectors
 
@@ -62,7 +63,9 @@ def test_nearest_equals_brute_force(spark):
     assert not got
 
 
-def test_search_prunes_and_stays_exact():
+@pytest.mark.parametrize("leaf", [16, 5000])
+def test_search_prunes_and_stays_exact(monkeypatch, leaf):
+    monkeypatch.setattr(vectors, "LEAF", leaf)
     rnd = np.random.default_rng(2)
     points = np.repeat(rnd.standard_normal((20, 8)) * 50, 60, axis=0) + rnd.standard_normal((1200, 8))
     points = np.floor(points)
