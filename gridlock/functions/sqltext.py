@@ -36,6 +36,8 @@ def _select_list() -> str:
     return ", ".join(na_null(c) + f" AS {c}" if c in TEXT_COLUMNS else c for c in RAW_COLUMN_NAMES)
 
 
+# All columns of the export, with NA tokens nulled.
+INCIDENT_COLUMNS = _select_list()
 # Distinct incidents with NA tokens nulled and the three times parsed as UTC.
 INC_CTE = (
     "inc AS (SELECT *, "
@@ -45,7 +47,7 @@ INC_CTE = (
     + " AS closed_ts, "
     + utc("resolved_datetime")
     + " AS resolved_ts FROM (SELECT DISTINCT ON (id) "
-    + _select_list()
+    + INCIDENT_COLUMNS
     + " FROM incidents ORDER BY id))"
 )
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlock.session import cut_lineage
+from gridlock.sources.store import read_if_there
 
 ROWS_PER_BUCKET = 1_000_000
 LOG = "number long, run string, buckets long, bucket long"
@@ -22,12 +22,7 @@ LOG = "number long, run string, buckets long, bucket long"
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """One row per run and bucket that it wrote; empty for a table without runs."""
-    try:
-        return spark.read.schema(LOG).parquet(f"{path}/log")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LOG)
+    return read_if_there(spark, f"{path}/log", LOG)
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
