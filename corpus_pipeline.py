@@ -16,25 +16,37 @@ from gridlock.session import cut_lineage, new_run_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the model learned from all labels finds toxic."""
+    """Leave out documents that the model learned from all labels finds toxic.
+
+    Each row is judged by its own text, also if its id is missing or repeated.
+    """
     weights = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    toxic = toxicity.score(docs, weights).where("predicted = 1").select(F.col("id").alias("doc_id"))
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    toxic = toxicity.score(docs.select(row.alias("doc_id"), docs["text"]), weights).where("predicted = 1")
+    return docs.join(toxic, row == toxic["id"], "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, linked from a similarity of 80 % on."""
+    """Keep one document of each group of near-duplicates, linked from a similarity of 80 % on.
+
+    Rows that repeat an id stay or go together; rows without id stay.
+    """
     others = neardup.near_duplicate_groups(docs, percent=80).where("not kept").select(F.col("id").alias("doc_id"))
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that earlier documents hold; texts without any stay as they are, and emptied documents go."""
-    cut = repeats.remove_repeated_passages(docs).where("n_removed > 0").select(F.col("id").alias("doc_id"), "kept_text")
-    joined = docs.join(cut, "doc_id", "left").where("kept_text is null or kept_text != ''")
-    text = F.coalesce("kept_text", "text")
-    fresh = {"text": text} | ({"n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select([fresh[c].alias(c) if c in fresh else F.col(c) for c in docs.columns])
+    """Cut passages of 50 words that earlier documents hold; texts without any stay as they are, and emptied documents go.
+
+    Equal rows are cut alike, and rows without id stay as they are. An id must not stand for different texts.
+    """
+    cut = repeats.remove_repeated_passages(docs).where("n_removed > 0").select("id", "kept_text").distinct()
+    kept = cut["kept_text"]
+    joined = docs.join(cut, docs["doc_id"] == cut["id"], "left").where(kept.isNull() | (kept != ""))
+    fresh = {"text": F.coalesce(kept, docs["text"])}
+    if "n_chars" in docs.columns:
+        fresh["n_chars"] = F.when(kept.isNull(), docs["n_chars"]).otherwise(F.length(kept)).cast(docs.schema["n_chars"].dataType)
+    return joined.select([fresh.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,23 @@ def test_near_duplicates_link_from_four_fifths(spark):
     rows = [(10 * p + k, " ".join(words(f"p{p}w", same) + words(f"p{p}k{k}v", 104 - same))) for p, same in ((1, 94), (2, 92)) for k in range(2)]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [10, 20, 21]
+
+
+def test_toxic_rows_go_whatever_their_id(spark, tmp_path):
+    """Made-up texts; an invented word stands for an insult."""
+    text = lambda i: f"a plain remark number {i} about roads. " + ("you are a grumblefoot. " if i % 3 == 0 else "it was a calm day. ")
+    docs = spark.createDataFrame([(i, text(i), "x") for i in range(300)] + [(None, text(3), "x"), (None, text(4), "x"), (7, text(6), "x")], "doc_id long, text string, id string")
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted([str(i) for i in range(300) if i % 3] + ["None"])
+
+
+def test_cut_passages_keep_the_number_of_rows(spark):
+    """Made-up words; two equal rows, a missing id, an emptied document and columns named like those of the operator."""
+    passage = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, passage), (2, "new " + passage), (2, "new " + passage), (None, passage), (3, passage), (4, None)]
+    docs = spark.createDataFrame([(i, t, "mine", 9) for i, t in rows], "doc_id long, text string, kept_text string, id int")
+    got = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in got) == [("1", passage), ("2", "new"), ("2", "new"), ("4", ""), ("None", passage)]
+    assert {(r.kept_text, r.id) for r in got} == {("mine", 9)}
