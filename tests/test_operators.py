@@ -169,6 +169,18 @@ def test_csv_export_reads_back(spark, tmp_path):
     assert a == b
 
 
+def test_overlap_counts_do_not_grow_with_the_length_of_intervals(spark):
+    """An interval over ten thousand million time bins is counted like any other."""
+    rows = [(0, 10**10, "k", "a"), (5, 8, "k", "b"), (20, 12, "k", "c"), (12, 15, "k", "d")]
+    found = overlap_counts(spark.createDataFrame(rows, "s_us long, e_us long, k string, g string"), "k", "g", 1).collect()
+    counts = {}
+    for r in found:
+        pair = "".join(sorted((r.open, r.started)))
+        counts[pair] = counts.get(pair, 0) + r.n
+    assert {pair: n for pair, n in counts.items() if n} == {"ab": 1, "ac": 1, "ad": 1}
+
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_overlap_counts_equal_brute_force(spark, partitions):
     """One key holds most rows, spans touch, repeat or end before they start."""
