@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlock.functions.times import parse_utc
 from gridlock.operators.encoding import stratified_split
 from gridlock.operators.intervals import merge_into_episodes, overlap_counts
-from gridlock.operators.nearest import nearest_target
+from gridlock.operators.nearest import candidates, nearest_target
 from gridlock.operators.ordering import exact_quantiles, grouped_exact_quantiles
 from gridlock.plans.history import history_counts
 
@@ -141,6 +141,14 @@ def test_episodes_never_overlap(spark):
             assert a[1] < b[0]
 
 
+def test_a_probe_meets_few_targets_in_a_crowded_street(spark):
+    """2,000 targets within a hundred metres: a probe among them is compared with a few only."""
+    rng = random.Random(4)
+    crowd = lambda n: spark.createDataFrame([(12.9701 + rng.random() * 0.0008, 77.5902 + rng.random() * 0.0008) for _ in range(n)], "lat double, lon double")
+    sites = crowd(2000).withColumnsRenamed({"lat": "t_lat", "lon": "t_lon"}).cache()
+    assert candidates(crowd(20).cache(), sites).count() < 20 * 20
+
+
 def test_nearest_target_matches_brute_force(spark):
     rng = random.Random(9)
     targets = [(round(rng.uniform(0, 1), 3), round(rng.uniform(0, 1), 3), i % 4, i) for i in range(300)]
