@@ -54,3 +54,20 @@ def test_many_points_at_one_place_cost_no_pair_tests(monkeypatch):
     place = np.zeros(65_536)
     found = proximity.count_before(np.full(50, 0.001), np.zeros(50), np.full(50, 65_536), place, place, [0.01])
     assert (found == 65_536).all() and not sum(tested)
+
+
+def test_comparisons_grow_slower_than_pairs(monkeypatch):
+    """Sixteen times as many pairs take less than ten times as many comparisons, and many points at one place take one."""
+    compared = []
+    squares = proximity._squares
+    monkeypatch.setattr(proximity, "_squares", lambda lat, lon, c_lat, c_lon: compared.append(len(lat) * len(c_lat)) or squares(lat, lon, c_lat, c_lon))
+
+    def work(lat, lon):
+        compared.clear()
+        assert proximity.Cells(lat, lon).count(lat, lon, 0.3).sum() > 0
+        return sum(compared)
+
+    rnd = np.random.default_rng(4)
+    assert work(*rnd.random((2, 40_000))) < 10 * work(*rnd.random((2, 10_000)))
+    halves = np.repeat([0.0, 0.3], 5000)
+    assert work(halves, np.zeros(10_000)) <= 20_000
