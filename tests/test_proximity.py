@@ -59,8 +59,8 @@ def test_many_points_at_one_place_cost_no_pair_tests(monkeypatch):
 def test_comparisons_grow_slower_than_pairs(monkeypatch):
     """Sixteen times as many pairs take less than ten times as many comparisons, and many points at one place take one."""
     compared = []
-    squares = proximity._squares
-    monkeypatch.setattr(proximity, "_squares", lambda lat, lon, c_lat, c_lon: compared.append(len(lat) * len(c_lat)) or squares(lat, lon, c_lat, c_lon))
+    real = proximity._away
+    monkeypatch.setattr(proximity, "_away", lambda *a: compared.append(np.broadcast(*a).size) or real(*a))
 
     def work(lat, lon):
         compared.clear()
