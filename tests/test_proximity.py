@@ -71,3 +71,16 @@ def test_comparisons_grow_slower_than_pairs(monkeypatch):
     assert work(*rnd.random((2, 40_000))) < 10 * work(*rnd.random((2, 10_000)))
     halves = np.repeat([0.0, 0.3], 5000)
     assert work(halves, np.zeros(10_000)) <= 20_000
+
+
+def test_many_candidates_cost_few_comparisons_each(monkeypatch):
+    """Earlier points far inside a circle are added up by cells, also when each query has another time."""
+    compared = []
+    real = proximity._away
+    monkeypatch.setattr(proximity, "_away", lambda *a: compared.append(np.broadcast(*a).size) or real(*a))
+    lat, lon = np.random.default_rng(5).random((2, 16_000))
+    first = np.arange(16_000)
+    found = proximity.count_before(lat, lon, first, lat, lon, [0.4])
+    for i in (0, 511, 512, 9000, 15_999):
+        assert found[i, 0] == (np.sqrt((lat[:i] - lat[i]) ** 2 + (lon[:i] - lon[i]) ** 2) <= 0.4).sum()
+    assert sum(compared) < 16_000 * 4000
