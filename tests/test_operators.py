@@ -231,3 +231,29 @@ def test_a_far_probe_meets_few_targets(spark):
     got = {r.pid: (r.tid, r._dist) for r in nearest_target(p, t, ["tid"], ["tid"]).collect()}
     for pid, lat, lon in probes:
         assert got[pid][::-1] == min((((lat - b) ** 2 + (lon - c) ** 2) ** 0.5, i) for i, b, c in places)
+
+
+def test_counts_before_carry_over_batches_and_partitions(spark):
+    from gridlock.operators.ordering import counts_before, tag_in_order
+
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice(["a", "b", None, "c"]), rnd.choice(["x", "y"]), rnd.randint(0, 1)) for i in range(300)]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        tagged = tag_in_order(spark.createDataFrame(rows, "id long, k string, j string, w int"), ["id"], 3)
+        found = counts_before(tagged, {"n": None, "same_k": "k", "same_j": "j"}, "w", keep=F.col("w") == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    earlier = lambda i, column: sum(r[3] for r in rows[:i] if column is None or r[column] == rows[i][column])
+    assert {r.id: (r.n, r.same_k, r.same_j) for r in found} == {i: (earlier(i, None), earlier(i, 1), earlier(i, 2)) for i, _, _, w in rows if not w}
+
+
+def test_details_of_targets_are_not_shuffled(spark):
+    """Few probes are sent to the targets, so that their long texts stay where they are."""
+    targets = spark.range(2000).selectExpr("id", "id / 1000 as lat", "id / 500 as lon", "repeat('x', 100) as street")
+    probes = spark.createDataFrame([(1, 0.5, 1.0)], "pid long, lat double, lon double")
+    near = nearest_target(probes, targets, ["id"], ["street", "id"])
+    assert [(r.pid, r.id, len(r.street)) for r in near.collect()] == [(1, 500, 100)]
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
